@@ -108,3 +108,14 @@ def build_geoid(state_code: str | Column, county_code: str | Column) -> Column:
 def not_in_codes(code: str | Column, codes: Sequence[str]) -> Column:
     """True unless ``code`` is one of ``codes``; a NULL code is kept (a deny list)."""
     return ~F.coalesce(_col(code).isin(list(codes)), F.lit(False))
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of one Column).
+
+    Spark may substitute a projected expression wherever its alias is used, for
+    example when it pushes a filter below a projection; binding the value to a lambda
+    variable keeps an expensive expression (such as parsing JSON) from running once
+    per use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
