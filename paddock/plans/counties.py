@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import build_geoid as geoid_of
 from paddock.operators import geometry, inventory
 from paddock.operators import quality
+from paddock.plans import tables as stored
 from paddock.sources import responses
 from paddock.sources.sinks import read_csv_text, write_csv
 from paddock.sources.tables import new_work_dir, read_table
@@ -178,3 +180,59 @@ def csv_sink(spark: SparkSession, tables: str, output: str | None = None) -> Dat
     columns = ["geoid", "statefp", "countyfp", "name"]
     write_csv(county_boundaries(spark, tables), output, columns)
     return read_csv_text(spark, output, columns)
+
+
+# Latest revision of each statistic ----------------------------------------------------
+
+REVISION_KEYS = ("geoid", "source_desc", "agg_level_desc", "year", "short_desc", "domain_desc")
+REVISION_COLUMNS = REVISION_KEYS + ("value_text", "value", "load_time", "response_id")
+REVISION_ORDER = ("load_time", "requested_at", "response_id", "record_no")
+REVISION_SCHEMA = stored.flat_schema(
+    "geoid string, source_desc string, agg_level_desc string, year string, short_desc string, "
+    "domain_desc string, value_text string, value double, load_time string, response_id bigint, "
+    "requested_at timestamp_ntz, record_no int, state_part string"
+)
+
+
+def revision_records(saved: DataFrame) -> DataFrame:
+    """Every record of the saved responses with a county id, ready to merge."""
+    recs = responses.response_records(saved, keep=("response_id", "requested_at"))
+    return (
+        inventory.with_value(recs)
+        .withColumn("geoid", geoid_of("state_ansi", "county_ansi"))
+        .where(F.col("geoid").isNotNull())
+        .withColumns(
+            {
+                "state_part": F.substring("geoid", 1, 2),
+                "requested_at": F.col("requested_at").cast("timestamp_ntz"),
+            }
+        )
+        .select(*[f.name for f in REVISION_SCHEMA.fields])
+    )
+
+
+def merge_latest_inventory(spark: SparkSession, path: str, new_records: DataFrame) -> None:
+    """Merge records into the stored table, keeping the latest revision of each key.
+
+    Latest means the greatest ``load_time`` (text in ``yyyy-MM-dd HH:mm:ss.SSS``), then
+    the later request, the greater response id and the later array position; exact
+    repeats collapse. The table is partitioned by the state part of the county id and
+    only touched states are rewritten.
+    """
+    if not stored.table_exists(spark, path):
+        latest = inventory.latest_revision(new_records, REVISION_KEYS, REVISION_ORDER)
+        latest.select(*[f.name for f in REVISION_SCHEMA.fields]).write.mode("overwrite").partitionBy(
+            "state_part"
+        ).parquet(path)
+        return
+    parts = stored.touched_partitions(new_records, "state_part")
+    if not parts:
+        return
+    old = stored.read_partitions(spark, path, REVISION_SCHEMA, "state_part", parts)
+    both = old.select(*new_records.columns).unionByName(new_records)
+    latest = inventory.latest_revision(both, REVISION_KEYS, REVISION_ORDER)
+    stored.overwrite_partitions(latest.select(*[f.name for f in REVISION_SCHEMA.fields]), path, "state_part")
+
+
+def read_latest_inventory(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REVISION_SCHEMA).parquet(path).select(*REVISION_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock import defaults
 from paddock.operators import cleaning, lookup, quality, series
+from paddock.plans import tables as stored
 from paddock.sources.tables import new_work_dir, read_table
 
 TRADE_COLUMNS = (
@@ -264,3 +265,61 @@ def trade_series(spark: SparkSession, tables: str, output: str | None = None) ->
         report.coalesce(1).write.mode("overwrite").parquet(f"{output}/_reports/{name}")
     write_series_table(trade_series_table(spark, tables), f"{output}/series")
     return read_series_table(spark, f"{output}/series")
+
+
+# Incremental updates ------------------------------------------------------------------
+
+
+SERIES_SCHEMA = stored.flat_schema(
+    "year_month string, period date, state string, animal_type string, flow_type string, "
+    "label string, total_value bigint, total_quantity bigint, num_transactions bigint, "
+    "avg_unit_price double, series_id string"
+)
+
+
+def replace_series_rows(spark: SparkSession, path: str, updates: DataFrame) -> None:
+    """Store series rows whose totals are final, replacing any stored row of the same key.
+
+    Used by the streaming job, whose state holds running totals: replaying a batch
+    writes the same rows again, so a retried batch never double-counts.
+    """
+    updates = updates.select(*series.TRADE_SERIES_COLUMNS)
+    if not stored.table_exists(spark, path):
+        write_series_table(updates, path)
+        return
+    months = stored.touched_partitions(updates, "year_month")
+    if not months:
+        return
+    old = stored.read_partitions(spark, path, SERIES_SCHEMA, "year_month", months)
+    kept = old.join(updates.select(*defaults.SERIES_KEYS), list(defaults.SERIES_KEYS), "left_anti")
+    stored.overwrite_partitions(kept.select(*series.TRADE_SERIES_COLUMNS).unionByName(updates), path, "year_month")
+
+
+def upsert_series(spark: SparkSession, path: str, new_rows: DataFrame, lookup_table: DataFrame) -> None:
+    """Merge newly loaded trade rows into a stored series table.
+
+    New rows are cleaned, labelled and aggregated; each affected series month gets the
+    stored sums plus the new ones, so keys stay unique. Only the months touched are
+    rewritten.
+    """
+    labelled = lookup.drop_unlabelled(cleaning.clean_trade_rows(new_rows), lookup_table)
+    delta = series.monthly_series(labelled)
+    if not stored.table_exists(spark, path):
+        write_series_table(series.with_price_and_id(delta), path)
+        return
+    months = stored.touched_partitions(delta, "year_month")
+    if not months:
+        return
+    keys = list(defaults.SERIES_KEYS)
+    old = stored.read_partitions(spark, path, SERIES_SCHEMA, "year_month", months).select(
+        *keys, *[F.col(c).alias(f"old_{c}") for c in ("total_value", "total_quantity", "num_transactions")]
+    )
+    both = old.join(delta.drop("year_month"), keys, "full_outer")
+    summed = both.select(
+        *keys,
+        *[
+            (F.coalesce(F.col(f"old_{c}"), F.lit(0)) + F.coalesce(F.col(c), F.lit(0))).alias(c)
+            for c in ("total_value", "total_quantity", "num_transactions")
+        ],
+    ).withColumn("year_month", F.date_format("period", "yyyy-MM"))
+    stored.overwrite_partitions(series.with_price_and_id(summed), path, "year_month")
