@@ -240,30 +240,111 @@ def read_series_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*series.TRADE_SERIES_COLUMNS)
 
 
-def trade_series_reports(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    """The reports the trade job makes: date audit, NULL counts, unmapped and excluded
-    commodities, counts by year and by label, and series coverage."""
+def audit_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Trade rows summed by everything the job's reports look at.
+
+    One scan of the trade table and one map-side-combined aggregation give a table whose
+    size follows the number of distinct periods, states, tags and commodity strings, not
+    the number of rows. Every report of the job and the series table are then small
+    aggregations of it.
+    """
+    marked = lookup.lookup_label(trade_rows(spark, tables), commodity_lookup(spark, tables), matched=True)
+    v, q = F.col("value"), F.col("quantity")
+    # Labelled rows are reported by label, so their commodity text is not kept.
+    commodity = F.when(F.col("label").isNull(), F.col("commodity")).alias("commodity")
+    return marked.groupBy(
+        "period", "state", "animal_type", "flow_type", commodity, "label", "_in_lookup",
+        v.isNull().alias("value_null"),
+        (v < 0).alias("value_negative"),
+        q.isNull().alias("quantity_null"),
+        (q < 0).alias("quantity_negative"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(v).alias("sum_value"),
+        F.sum(F.coalesce(q, F.lit(0))).alias("sum_quantity"),
+    )
+
+
+def reports_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
+    """The job's reports and series table, each a small aggregation of the audit cube."""
+    from paddock.functions.columns import in_date_range
+
+    n = F.col("n")
+    inside = in_date_range("period", defaults.ANALYSIS_START, defaults.ANALYSIS_END)
+    period = F.col("period")
+    summary = (
+        cube.agg(
+            F.sum(n).alias("total_rows"),
+            F.sum(F.when(inside, n).otherwise(0)).alias("kept"),
+            F.sum(F.when(period.isNotNull() & ~inside, n).otherwise(0)).alias("out_of_range"),
+            F.sum(F.when(period.isNull(), n).otherwise(0)).alias("null_period"),
+            F.min(F.when(inside, period)).alias("earliest_kept"),
+            F.max(F.when(inside, period)).alias("latest_kept"),
+        )
+        .select(
+            *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total_rows", "kept", "out_of_range", "null_period")],
+            "earliest_kept", "latest_kept",
+        )
+        .withColumn("removed", F.col("total_rows") - F.col("kept"))
+        .select("total_rows", "kept", "out_of_range", "null_period", "removed", "earliest_kept", "latest_kept")
+    )
+    in_range = cube.where(inside)
+    null_flags = {
+        "period": F.lit(False), "state": F.col("state").isNull(), "value": F.col("value_null"),
+        "quantity": F.col("quantity_null"), "animal_type": F.col("animal_type").isNull(),
+        "flow_type": F.col("flow_type").isNull(),
+    }
+    wide = in_range.agg(*[F.sum(F.when(flag, n).otherwise(0)).alias(c) for c, flag in null_flags.items()])
+    nulls = wide.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(0)).alias("null_count"))
+                            for c in null_flags])).alias("p")
+    ).select("p.*")
+    cleaned = in_range.where(
+        F.col("state").isNotNull() & ~F.col("value_null") & F.col("animal_type").isNotNull()
+        & F.col("flow_type").isNotNull() & ~F.col("value_negative") & ~F.coalesce("quantity_negative", F.lit(False))
+    )
+    labelled = cleaned.where(F.col("label").isNotNull())
+    table = (
+        labelled.groupBy(*defaults.SERIES_KEYS)
+        .agg(
+            F.sum("sum_value").alias("total_value"),
+            F.sum("sum_quantity").alias("total_quantity"),
+            F.sum(n).alias("num_transactions"),
+        )
+        .withColumn("year_month", F.date_format("period", "yyyy-MM"))
+        .transform(series.with_price_and_id)
+    )
+    coverage = table.groupBy("series_id").agg(F.count(F.lit(1)).alias("num_months"))
     return {
-        "date_range_summary": date_range_summary(spark, tables),
-        "null_profile": null_profile(spark, tables),
-        "unmapped_keys": unmapped_keys(spark, tables),
-        "excluded_keys": excluded_keys(spark, tables),
-        "counts_by_year": sorted_report(spark, tables),
-        "counts_by_label": counts_by_label(spark, tables),
-        "coverage_summary": coverage_summary(spark, tables),
+        "date_range_summary": summary,
+        "null_profile": nulls,
+        "unmapped_keys": cleaned.where(~F.col("_in_lookup")).select("commodity").distinct(),
+        "excluded_keys": cleaned.where(F.col("_in_lookup") & F.col("label").isNull()).select("commodity").distinct(),
+        "counts_by_year": cleaned.groupBy(F.year("period").alias("year")).agg(F.sum(n).alias("row_count")).orderBy("year"),
+        "counts_by_label": labelled.groupBy("label").agg(F.sum(n).alias("row_count")),
+        "coverage_summary": series.coverage_summary(coverage),
+        "series": table,
     }
 
 
 def trade_series(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run the trade job: write its reports and the series table, return the table.
 
-    Output goes to ``output`` or to a new folder under the checkpoint root. Reports are
-    small tables written beside the series table under ``_reports``.
+    The trade table is read once into the audit cube, which is kept for the duration
+    of the job (it is small: one row per distinct combination of the reported fields).
+    Output goes to ``output`` or a new folder under the checkpoint root; reports are
+    written under ``_reports`` beside the partitioned series table.
     """
     output = output or new_work_dir(spark, "trade_series")
-    for name, report in trade_series_reports(spark, tables).items():
-        report.coalesce(1).write.mode("overwrite").parquet(f"{output}/_reports/{name}")
-    write_series_table(trade_series_table(spark, tables), f"{output}/series")
+    cube = audit_cube(spark, tables).persist()
+    try:
+        outputs = reports_from_cube(cube)
+        table = outputs.pop("series")
+        for name, report in outputs.items():
+            report.coalesce(1).write.mode("overwrite").parquet(f"{output}/_reports/{name}")
+        write_series_table(table, f"{output}/series")
+    finally:
+        cube.unpersist()
     return read_series_table(spark, f"{output}/series")
 
 

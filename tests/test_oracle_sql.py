@@ -49,3 +49,18 @@ def test_price_quantiles_are_observed_and_near_rank(spark):
             lo, hi = ps.index(v), n - 1 - ps[::-1].index(v)
             target = q * n
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n + 1
+
+
+def test_job_reports_equal_the_separate_queries(spark):
+    from tests.helpers import spark_rows
+
+    folder = data_dir("odd")
+    outputs = trade.reports_from_cube(trade.audit_cube(spark, folder))
+    separate = {
+        "date_range_summary": trade.date_range_summary, "null_profile": trade.null_profile,
+        "unmapped_keys": trade.unmapped_keys, "excluded_keys": trade.excluded_keys,
+        "counts_by_year": trade.counts_by_year, "counts_by_label": trade.counts_by_label,
+        "coverage_summary": trade.coverage_summary, "series": trade.trade_series_table,
+    }
+    for name, fn in separate.items():
+        assert spark_rows(outputs[name]) == spark_rows(fn(spark, folder)), name
