@@ -119,3 +119,25 @@ def let(value: Column, body) -> Column:
     per use.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+# Characters that print as nothing: zero-width space, zero-width non-joiner, zero-width
+# joiner, byte-order mark.
+INVISIBLE_PATTERN = "[\u200b\u200c\u200d\ufeff]"
+# Space-like characters read as a plain space: no-break space, narrow no-break space and
+# the fixed-width spaces from en quad to hair space.
+SPACE_PATTERN = "[\u00a0\u202f\u2000-\u200a]"
+# Dash-like characters read as a hyphen: hyphen, non-breaking hyphen, figure dash, en
+# dash, em dash, minus sign.
+DASH_PATTERN = "[\u2010\u2011\u2012\u2013\u2014\u2212]"
+
+
+def loose_text(text: str | Column) -> Column:
+    """Text folded for near-duplicate matching: lower case, invisible characters
+    removed, unusual spaces and dashes made plain, runs of white space made single and
+    outer space trimmed."""
+    t = F.regexp_replace(_col(text), INVISIBLE_PATTERN, "")
+    t = F.regexp_replace(t, SPACE_PATTERN, " ")
+    t = F.regexp_replace(t, DASH_PATTERN, "-")
+    t = F.regexp_replace(t, r"\s+", " ")
+    return F.lower(F.trim(t))

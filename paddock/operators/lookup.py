@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock import defaults
+from paddock.operators.joins import join_small
 
 _MATCHED = "_in_lookup"
 
@@ -90,3 +91,27 @@ def excluded_keys(df: DataFrame, lookup: DataFrame, key: str = "commodity", labe
     """Distinct keys that occur and that the lookup deliberately excludes (NULL label)."""
     side = checked_lookup(lookup.where(F.col(label).isNull()).select(key), key)
     return df.select(key).join(side, key, "left_semi").distinct()
+
+
+def near_matches(df: DataFrame, lookup: DataFrame, key: str = "commodity", label: str = "label") -> DataFrame:
+    """Keys absent from the lookup that equal a lookup key after loose folding.
+
+    Rows are counted per distinct key before the match (a map-side-combined
+    aggregation), so only distinct strings meet the broadcast lookup. One row per
+    unmapped string and matching lookup key: the string, its row count, the key and
+    the key's label (NULL for an excluded key).
+    """
+    from paddock.functions.columns import loose_text
+
+    side = checked_lookup(lookup.select(key), key)
+    unmapped = (
+        df.where(F.col(key).isNotNull())
+        .join(side, key, "left_anti")
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("_loose", loose_text(key))
+    )
+    keys = lookup.select(
+        F.col(key).alias("lookup_key"), F.col(label).alias(label), loose_text(key).alias("_loose")
+    )
+    return join_small(unmapped, keys, "_loose", "inner").select(key, "row_count", "lookup_key", label)

@@ -184,3 +184,25 @@ def approx_unit_price_quantiles(
         F.percentile_approx("price", list(percentiles), accuracy).alias("_q"),
     )
     return out.select(label, "rows_priced", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def text_variants(df: DataFrame, column: str, canonical: str) -> DataFrame:
+    """Spellings of ``column`` that differ from the dominant spelling of the same
+    loosely folded text (case, padding, invisible characters, unusual spaces).
+
+    The dominant spelling is the one with most rows, ties to the smallest text. Rows
+    are counted per spelling first, so only distinct spellings are grouped again.
+    """
+    from paddock.functions.columns import loose_text
+
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+    folded = counts.withColumn("_loose", loose_text(column))
+    best = folded.groupBy("_loose").agg(
+        F.min(F.struct((-F.col("row_count")).alias("_n"), F.col(column).alias(column))).alias("_best")
+    )
+    return (
+        folded.join(best, "_loose", "inner")
+        .withColumn(canonical, F.col(f"_best.{column}"))
+        .where(F.col(column) != F.col(canonical))
+        .select(column, canonical, "row_count")
+    )

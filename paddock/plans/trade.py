@@ -121,6 +121,18 @@ def distinct_labels(spark: SparkSession, tables: str) -> DataFrame:
     return series.distinct_labels(labelled_rows(spark, tables))
 
 
+def commodity_near_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Unmapped commodities of cleaned rows that equal a lookup key once case, spacing,
+    dashes and invisible characters are folded, with the key they would map to."""
+    return lookup.near_matches(cleaned_rows(spark, tables), commodity_lookup(spark, tables))
+
+
+def state_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """State spellings that differ from the dominant spelling only in case, padding or
+    invisible characters, with their row counts."""
+    return quality.text_variants(trade_rows(spark, tables), "state", "canonical_state")
+
+
 # Date and field audits ----------------------------------------------------------------
 
 def date_audit(spark: SparkSession, tables: str) -> DataFrame:

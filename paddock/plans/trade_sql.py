@@ -247,3 +247,31 @@ DISTINCT_COMMODITIES_EXACT = """
 SELECT animal_type, flow_type, CAST(count(DISTINCT commodity) AS BIGINT) AS approx_commodities
 FROM trade_records GROUP BY 1, 2
 """
+
+_LOOSE = """lower(trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace({c},
+  '[\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{FEFF}}]', '', 'g'),
+  '[\\x{{00A0}}\\x{{202F}}\\x{{2000}}-\\x{{200A}}]', ' ', 'g'),
+  '[\\x{{2010}}\\x{{2011}}\\x{{2012}}\\x{{2013}}\\x{{2014}}\\x{{2212}}]', '-', 'g'),
+  '\\s+', ' ', 'g')))"""
+
+COMMODITY_NEAR_MATCHES = "WITH" + _CLEANED + """,
+unmapped AS (
+  SELECT commodity, CAST(count(*) AS BIGINT) AS row_count FROM cleaned c
+  WHERE commodity IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM commodity_lookup l WHERE l.commodity = c.commodity)
+  GROUP BY commodity
+)
+SELECT u.commodity, u.row_count, l.commodity AS lookup_key, l.label
+FROM unmapped u JOIN commodity_lookup l
+  ON """ + _LOOSE.format(c="u.commodity") + " = " + _LOOSE.format(c="l.commodity") + "\n"
+
+STATE_NAME_VARIANTS = """
+WITH counts AS (
+  SELECT state, count(*) AS row_count, """ + _LOOSE.format(c="state") + """ AS loose
+  FROM trade_records WHERE state IS NOT NULL GROUP BY state
+), best AS (
+  SELECT loose, arg_min(state, (-row_count, state)) AS canonical_state FROM counts GROUP BY loose
+)
+SELECT c.state, b.canonical_state, CAST(c.row_count AS BIGINT) AS row_count
+FROM counts c JOIN best b USING (loose) WHERE c.state <> b.canonical_state
+"""
