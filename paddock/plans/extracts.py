@@ -83,3 +83,14 @@ def trade_series_from_extracts(spark: SparkSession, tables: str, output: str | N
     output = output or new_work_dir(spark, "trade_series_from_extracts")
     write_series_table(series_from_extracts_table(spark, tables), output)
     return read_series_table(spark, output)
+
+
+def load_extract_files(spark: SparkSession, files: str, tables: str) -> DataFrame:
+    """Load raw extract files from a folder (not the lines table) as the typed table.
+
+    ``files`` holds the CSV files named in the manifest of ``tables``; they are read as
+    numbered lines in parallel and loaded exactly like the lines table.
+    """
+    manifest = extract_manifest(spark, tables)
+    lines = extracts.read_text_lines(spark, files, manifest).drop("file_path")
+    return extracts.load_extracts(manifest, lines)

@@ -235,3 +235,46 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         kind.alias("inferred_type"),
         "non_null_values",
     )
+
+
+# Raw files ----------------------------------------------------------------------------
+
+def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> DataFrame:
+    """Numbered lines of every text file under ``path``, as the lines table.
+
+    Files are read in parallel and may be split across tasks. Within a split, rows keep
+    file order and ``monotonically_increasing_id`` numbers them consecutively; a small
+    per-split count gives each split's first line number, joined back by size-checked
+    broadcast. No file is gathered into one task.
+
+    With a ``manifest`` (``file_id``, ``file_name``), files are matched by base name
+    and get their ``file_id``; files not in it are dropped. Without one, ``file_id``
+    is NULL and ``file_path`` names the file. Spark's text reader drops a byte-order
+    mark at the start of a file, which only touches the discarded title line.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.format("text").load(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    blocks = raw.groupBy("file_path", "block_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")
+    )
+    per_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "file_path", "block_start", "_first_id",
+        (F.coalesce(F.sum("_n").over(per_file), F.lit(0)) + 1).alias("_first_line"),
+    )
+    numbered = join_small(raw, starts, ["file_path", "block_start"], "inner").select(
+        "file_path",
+        (F.col("_first_line") + F.col("_id") - F.col("_first_id")).alias("line_no"),
+        "line",
+    )
+    if manifest is None:
+        return numbered.select(F.lit(None).cast("bigint").alias("file_id"), "file_path", "line_no", "line")
+    names = manifest.select("file_id", F.col("file_name").alias("_name"))
+    named = numbered.withColumn("_name", F.regexp_extract("file_path", r"([^/]+)$", 1))
+    return join_small(named, names, "_name", "inner").select("file_id", "file_path", "line_no", "line")
