@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import io
 import struct
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -162,6 +164,8 @@ def read_boundary_archives(
             for path_, content in zip(batch["path"], batch["content"]):
                 yield decode_archive(path_, bytes(content), attrs)
 
+    # Ship this module's decoder by value, so executors need not have the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(path)
     return files.select("path", "content").mapInPandas(decode, schema)
 

@@ -57,7 +57,7 @@ def series_stream(
     lookup_table: DataFrame,
     table: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep the monthly series table current as trade rows land in ``source``.
 
@@ -88,7 +88,7 @@ def extract_stream(
     manifest: DataFrame,
     table: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Turn extract lines into typed, tagged trade rows as files land in ``source``.
 
@@ -117,7 +117,7 @@ def county_inventory_stream(
     table: str,
     empty_table: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Join inventory records to contiguous-state counties as responses land.
 
