@@ -164,3 +164,31 @@ def series_missing_months(
         *parts,
         F.explode(F.array_except(months, "present")).alias("month"),
     )
+
+
+def revision_impact(labelled: DataFrame, revision_after_days: int = 120) -> DataFrame:
+    """Per series row, the share of value and quantity that arrived as late revisions.
+
+    A row is a revision when it was loaded more than ``revision_after_days`` after the
+    end of its period's month (regular loads follow within weeks). Only series rows
+    holding at least one revision are listed; ``revised_share`` is revised value over
+    total value, 0.0 when the total is 0.
+    """
+    month_end = F.last_day("period")
+    late = F.col("loaded_at") > F.date_add(month_end, revision_after_days)
+    out = labelled.groupBy(*defaults.SERIES_KEYS).agg(
+        F.sum("value").alias("total_value"),
+        F.sum(F.when(late, F.col("value")).otherwise(0)).alias("revised_value"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum(F.when(late, F.col("quantity")).otherwise(0)).alias("revised_quantity"),
+        F.count_if(late).alias("revised_rows"),
+    )
+    return (
+        out.where(F.col("revised_rows") > 0)
+        .withColumn("revised_share", ratio_or_zero("revised_value", "total_value"))
+        .withColumn("series_id", series_id())
+        .select(
+            "series_id", *defaults.SERIES_KEYS, "total_value", "revised_value", "total_quantity",
+            "revised_quantity", "revised_rows", "revised_share",
+        )
+    )

@@ -224,6 +224,11 @@ def series_missing_months(spark: SparkSession, tables: str) -> DataFrame:
     return series.series_missing_months(labelled_rows(spark, tables))
 
 
+def series_revision_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Series months changed by late revisions, with the revised share of value."""
+    return series.revision_impact(labelled_rows(spark, tables))
+
+
 def approx_series_cardinality(spark: SparkSession, tables: str) -> DataFrame:
     """Sketch estimate of the number of distinct series."""
     return quality.approx_distinct_series(labelled_rows(spark, tables))

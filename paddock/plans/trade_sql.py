@@ -275,3 +275,22 @@ WITH counts AS (
 SELECT c.state, b.canonical_state, CAST(c.row_count AS BIGINT) AS row_count
 FROM counts c JOIN best b USING (loose) WHERE c.state <> b.canonical_state
 """
+
+SERIES_REVISION_IMPACT = "WITH" + _LABELLED + """,
+marked AS (
+  SELECT *, loaded_at > CAST(last_day(period) + INTERVAL 120 DAY AS TIMESTAMP) AS late FROM labelled
+),
+agg AS (
+  SELECT period, state, animal_type, flow_type, label,
+         CAST(sum(value) AS BIGINT) AS total_value,
+         CAST(sum(CASE WHEN late THEN value ELSE 0 END) AS BIGINT) AS revised_value,
+         CAST(sum(quantity) AS BIGINT) AS total_quantity,
+         CAST(sum(CASE WHEN late THEN quantity ELSE 0 END) AS BIGINT) AS revised_quantity,
+         CAST(count(*) FILTER (WHERE late) AS BIGINT) AS revised_rows
+  FROM marked GROUP BY period, state, animal_type, flow_type, label
+)
+SELECT concat_ws('_', state, animal_type, flow_type, label) AS series_id, period, state, animal_type,
+       flow_type, label, total_value, revised_value, total_quantity, revised_quantity, revised_rows,
+       CASE WHEN total_value > 0 THEN CAST(revised_value AS DOUBLE) / total_value ELSE 0.0 END AS revised_share
+FROM agg WHERE revised_rows > 0
+"""
