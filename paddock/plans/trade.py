@@ -9,6 +9,8 @@ map-side join against the broadcast lookup and, where they aggregate, one shuffl
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -357,9 +359,18 @@ def trade_series(spark: SparkSession, tables: str, output: str | None = None) ->
     try:
         outputs = reports_from_cube(cube)
         table = outputs.pop("series")
-        for name, report in outputs.items():
+
+        def write_report(item: tuple[str, DataFrame]) -> None:
+            name, report = item
             report.coalesce(1).write.mode("overwrite").parquet(f"{output}/_reports/{name}")
-        write_series_table(table, f"{output}/series")
+
+        # The reports are small, independent jobs over the kept cube; submitting them
+        # together lets the scheduler run them side by side with the series write.
+        with ThreadPoolExecutor(max_workers=len(outputs) + 1) as pool:
+            done = [pool.submit(write_report, item) for item in outputs.items()]
+            done.append(pool.submit(write_series_table, table, f"{output}/series"))
+            for job in done:
+                job.result()
     finally:
         cube.unpersist()
     return read_series_table(spark, f"{output}/series")
