@@ -89,7 +89,10 @@ def preamble_scan(lines: DataFrame) -> DataFrame:
 
 
 def header_check(
-    manifest: DataFrame, lines: DataFrame, expected: Mapping[str, str] = defaults.EXTRACT_COLUMNS
+    manifest: DataFrame,
+    lines: DataFrame,
+    expected: Mapping[str, str] = defaults.EXTRACT_COLUMNS,
+    head: DataFrame | None = None,
 ) -> DataFrame:
     """Per manifest file: header text, missing and extra column counts, validity.
 
@@ -98,7 +101,7 @@ def header_check(
     """
     names = list(expected)
     wanted = F.array(*[F.lit(n) for n in names])
-    head = headers(lines)
+    head = headers(lines) if head is None else head
     joined = manifest.select("file_id").join(head, "file_id", "left")
     hdr = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     missing = F.size(F.array_except(wanted, hdr))
@@ -144,7 +147,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def union_by_header(
-    lines: DataFrame, columns: Mapping[str, str] | None = None
+    lines: DataFrame, columns: Mapping[str, str] | None = None, head: DataFrame | None = None
 ) -> DataFrame:
     """Data records of all files stacked, fields aligned to columns by header name.
 
@@ -156,7 +159,7 @@ def union_by_header(
         "Period": "period_text", "Commodity": "commodity", "State": "state",
         "Value ($)": "value_text", "Quantity": "quantity_text",
     }
-    head = headers(lines).select(
+    head = (headers(lines) if head is None else head).select(
         "file_id", *[F.array_position("names", h).alias(f"_pos{i}") for i, h in enumerate(columns)]
     )
     recs = data_lines(lines).select("file_id", "line_no", field_values("line").alias("_fields"))
@@ -184,15 +187,28 @@ def tag_source(lines: DataFrame, manifest: DataFrame, how: str = "left") -> Data
     return join_small(lines, tags, "file_id", how)
 
 
+def stored_headers(lines: DataFrame) -> DataFrame:
+    """Per-file headers computed once and checkpointed to the cluster's checkpoint folder.
+
+    Finding headers reads the whole lines table; keeping the small result lets the
+    header check, the broadcast size probe and the load share one pass.
+    """
+    from paddock.sources.tables import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    return headers(lines).checkpoint(eager=True)
+
+
 def load_extracts(manifest: DataFrame, lines: DataFrame, check_headers: bool = True) -> DataFrame:
     """Every manifest file's records as one typed trade table tagged by animal and flow.
 
     Headers are checked first, so a misaligned file stops the load. Footer lines give
     rows with mostly NULL fields and repeated lines stay repeated.
     """
+    head = stored_headers(lines)
     if check_headers:
-        require_valid_headers(header_check(manifest, lines))
-    typed = typed_trade_rows(union_by_header(lines))
+        require_valid_headers(header_check(manifest, lines, head=head))
+    typed = typed_trade_rows(union_by_header(lines, head=head))
     return tag_source(typed, manifest, "inner").select(
         "file_id", "line_no", "period", "commodity", "state", "value", "quantity", "animal_type", "flow_type"
     )
