@@ -84,7 +84,7 @@ def preamble_scan(lines: DataFrame) -> DataFrame:
 
     Title lines (with or without a byte-order mark) are dropped and nothing is parsed.
     """
-    head = headers(lines).select("file_id", "header")
+    head = stored_headers(lines).select("file_id", "header")
     return join_small(data_lines(lines), head, "file_id", "inner").select("file_id", "line_no", "header", "line")
 
 
@@ -128,7 +128,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     Reasons, first match wins: ``empty``; ``field_count`` (differs from the header's,
     an open quote running to the end of the line); ``quote`` (a quote never closed).
     """
-    head = headers(lines).select("file_id", F.size("names").alias("header_fields"))
+    head = stored_headers(lines).select("file_id", F.size("names").alias("header_fields"))
     body = lines.where(F.col("line_no") > HEADER_LINE)
     n = F.size(raw_fields("line"))
     reason = (
@@ -159,7 +159,7 @@ def union_by_header(
         "Period": "period_text", "Commodity": "commodity", "State": "state",
         "Value ($)": "value_text", "Quantity": "quantity_text",
     }
-    head = (headers(lines) if head is None else head).select(
+    head = (stored_headers(lines) if head is None else head).select(
         "file_id", *[F.array_position("names", h).alias(f"_pos{i}") for i, h in enumerate(columns)]
     )
     recs = data_lines(lines).select("file_id", "line_no", field_values("line").alias("_fields"))
@@ -232,7 +232,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     one flag per type and column travels to the aggregation, so a large file costs
     partial aggregates, not a gathered column.
     """
-    head = headers(lines).select("file_id", "names")
+    head = stored_headers(lines).select("file_id", "names")
     recs = data_lines(lines).select("file_id", field_values("line").alias("_fields"))
     cells = recs.select("file_id", F.posexplode("_fields").alias("pos", "v"))
     flags = [
