@@ -16,6 +16,10 @@ from paddock.operators.joins import join_small
 _MATCHED = "_in_lookup"
 
 
+# Lookups up to this many rows are checked by reading them once (no shuffle).
+SMALL_LOOKUP_ROWS = 10_000
+
+
 def checked_lookup(
     lookup: DataFrame,
     key: str = "commodity",
@@ -24,17 +28,25 @@ def checked_lookup(
 ) -> DataFrame:
     """The lookup, broadcast when small, after checking its keys are unique and non-NULL.
 
-    Duplicate keys would multiply trade rows in the join, so they are rejected. The check
-    is one small aggregation over at most ``max_rows + 1`` rows; a larger lookup is
-    joined with a shuffle instead of being broadcast.
+    Duplicate keys would multiply trade rows in the join, so they are rejected. A
+    lookup of at most ``SMALL_LOOKUP_ROWS`` rows is checked from one bounded read of its
+    keys and row sizes; a larger one by one aggregation over at most ``max_rows + 1``
+    rows, and one beyond that is joined with a shuffle instead of being broadcast.
     """
+    size = F.octet_length(F.to_json(F.struct(*lookup.columns)))
+    head = lookup.select(F.col(key).alias("k"), size.alias("b")).limit(SMALL_LOOKUP_ROWS + 1).collect()
+    if len(head) <= SMALL_LOOKUP_ROWS:
+        keys = [r["k"] for r in head]
+        if None in keys or len(set(keys)) != len(keys):
+            raise ValueError(f"lookup keys in column {key!r} must be unique and non-NULL")
+        return F.broadcast(lookup) if sum(r["b"] or 0 for r in head) <= max_bytes else lookup
     probe = (
         lookup.limit(max_rows + 1)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_distinct(key).alias("keys"),
             F.count(key).alias("non_null"),
-            F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))).alias("bytes"),
+            F.sum(size).alias("bytes"),
         )
         .first()
     )

@@ -18,3 +18,19 @@ def test_fallback_join_matches_broadcast(spark):
         wide = join_small(big, small, "k", how, max_rows=10)
         narrow = join_small(big, small, "k", how, max_rows=1)
         assert spark_rows(wide) == spark_rows(narrow), how
+
+
+def test_lookup_check_both_paths(spark, monkeypatch):
+    import pytest
+
+    from paddock.operators import lookup
+
+    good = spark.createDataFrame([(f"k{i}", "l") for i in range(50)], "commodity string, label string")
+    bad = good.union(spark.createDataFrame([("k3", "m")], "commodity string, label string"))
+    nulls = good.union(spark.createDataFrame([(None, "m")], "commodity string, label string"))
+    for small in (10_000, 10):  # read once, or aggregated
+        monkeypatch.setattr(lookup, "SMALL_LOOKUP_ROWS", small)
+        lookup.checked_lookup(good)
+        for wrong in (bad, nulls):
+            with pytest.raises(ValueError):
+                lookup.checked_lookup(wrong)
