@@ -63,3 +63,18 @@ def test_geometry_is_row_local(spark, folder, job):
 def test_stage_counts_one_scan(spark, folder):
     text = plan(trade.trade_stage_counts(spark, folder))
     assert nodes(text, "Scan parquet") == 2  # trade rows and the lookup, once each
+
+
+def test_series_sums_are_combined_before_the_shuffle(spark, folder):
+    text = plan(trade.trade_series_table(spark, folder))
+    partial = text.index("partial_sum(value")
+    exchange = re.search(r"^\(\d+\) Exchange\s*$", text, flags=re.M).start()
+    assert partial < exchange
+
+
+def test_latest_revision_uses_map_side_maximum(spark):
+    from paddock.operators.inventory import latest_revision
+
+    df = spark.createDataFrame([("k", "t1", 1), ("k", "t2", 2)], "key string, load_time string, v int")
+    text = plan(latest_revision(df, ["key"], ["load_time"]))
+    assert "partial_max" in text and "Window" not in text
