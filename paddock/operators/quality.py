@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock import defaults
-from paddock.functions.columns import in_date_range, series_id
+from paddock.functions.columns import in_date_range, loose_text, series_id
 
 
 def date_audit(df: DataFrame, period: str = "period") -> DataFrame:
@@ -193,8 +193,6 @@ def text_variants(df: DataFrame, column: str, canonical: str) -> DataFrame:
     The dominant spelling is the one with most rows, ties to the smallest text. Rows
     are counted per spelling first, so only distinct spellings are grouped again.
     """
-    from paddock.functions.columns import loose_text
-
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
     folded = counts.withColumn("_loose", loose_text(column))
     best = folded.groupBy("_loose").agg(

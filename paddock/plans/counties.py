@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import build_geoid as geoid_of
-from paddock.operators import geometry, inventory
-from paddock.operators import quality
+from paddock.operators import geometry, inventory, quality
+from paddock.operators.joins import join_small
 from paddock.plans import tables as stored
 from paddock.sources import responses
 from paddock.sources.sinks import read_csv_text, write_csv
@@ -156,8 +156,6 @@ def _located_join(spark: SparkSession, tables: str) -> DataFrame:
     """
     points = geometry.centroids(contiguous_counties(spark, tables), ["geoid", "statefp"])
     inv = clean_inventory(spark, tables).select("geoid", "value")
-    from paddock.operators.joins import join_small
-
     return join_small(inv, points, "geoid", "inner")
 
 

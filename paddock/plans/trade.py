@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import defaults
+from paddock.functions import columns
 from paddock.operators import cleaning, lookup, quality, series
 from paddock.plans import tables as stored
 from paddock.sources.tables import new_work_dir, read_table
@@ -85,9 +86,7 @@ def time_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def unit_price(spark: SparkSession, tables: str) -> DataFrame:
     """Every trade row with its unit price."""
-    from paddock.functions.columns import unit_price as price
-
-    return trade_rows(spark, tables).withColumn("unit_price", price("value", "quantity"))
+    return trade_rows(spark, tables).withColumn("unit_price", columns.unit_price("value", "quantity"))
 
 
 def head_rows(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
@@ -286,10 +285,8 @@ def audit_cube(spark: SparkSession, tables: str) -> DataFrame:
 
 def reports_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
     """The job's reports and series table, each a small aggregation of the audit cube."""
-    from paddock.functions.columns import in_date_range
-
     n = F.col("n")
-    inside = in_date_range("period", defaults.ANALYSIS_START, defaults.ANALYSIS_END)
+    inside = columns.in_date_range("period", defaults.ANALYSIS_START, defaults.ANALYSIS_END)
     period = F.col("period")
     summary = (
         cube.agg(

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock import defaults
 from paddock.functions.columns import parse_period, parse_whole_number
 from paddock.operators.joins import join_small
+from paddock.sources.tables import checkpoint_root
 
 # One CSV field, matched where a field can start (line start or just after a comma): a
 # quoted field with doubled inner quotes, a quoted field left open to the end of the
@@ -193,8 +194,6 @@ def stored_headers(lines: DataFrame) -> DataFrame:
     Finding headers reads the whole lines table; keeping the small result lets the
     header check, the broadcast size probe and the load share one pass.
     """
-    from paddock.sources.tables import checkpoint_root
-
     checkpoint_root(lines.sparkSession)
     return headers(lines).checkpoint(eager=True)
 
@@ -268,8 +267,6 @@ def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> Data
     is NULL and ``file_path`` names the file. Spark's text reader drops a byte-order
     mark at the start of a file, which only touches the discarded title line.
     """
-    from pyspark.sql import Window
-
     raw = spark.read.format("text").load(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
