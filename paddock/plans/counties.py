@@ -8,6 +8,8 @@ it to the border crossing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,12 +105,26 @@ def boundary_attribute_join(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.boundary_attribute_join(county_boundaries(spark, tables), clean_inventory(spark, tables))
 
 
-def county_inventory(spark: SparkSession, tables: str) -> DataFrame:
-    """Contiguous-state counties joined to the inventory; fails without any record."""
+def county_inventory(spark: SparkSession, tables: str, reports: str | None = None) -> DataFrame:
+    """Contiguous-state counties joined to the inventory; fails without any record.
+
+    The job's reports (NULLs per column, row and column counts) are written to
+    ``reports`` or a new folder under the checkpoint root; the joined table is returned
+    lazily.
+    """
     responses.require_records(records(spark, tables))
+    reports = reports or new_work_dir(spark, "county_inventory_reports")
+    items = county_inventory_reports(spark, tables).items()
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        for job in [pool.submit(_write_report, df, f"{reports}/{name}") for name, df in items]:
+            job.result()
     return joined_inventory(spark, tables)
 
 
+def _write_report(report: DataFrame, path: str) -> None:
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def county_inventory_reports(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     """Reports of the county job: NULLs per column and the table's shape."""
     joined = joined_inventory(spark, tables)
