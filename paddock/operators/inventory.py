@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock import defaults
-from paddock.functions.columns import build_geoid, not_in_codes, parse_grouped_number
+from paddock.functions.columns import build_geoid, not_in_codes, parse_grouped_number, strip_outer_space, zero_pad
 from paddock.operators.joins import join_small
 
 JOINED_COLUMNS = ("geoid", "statefp", "geometry", "state_name", "state_ansi", "county_ansi", "value")
@@ -109,3 +109,18 @@ def latest_revision(records: DataFrame, keys: Sequence[str], order: Sequence[str
     others = [c for c in records.columns if c not in keys]
     best = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *others)).alias("_best")
     return records.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
+
+
+def withheld_counts(records: DataFrame, slice_: Mapping[str, str] = defaults.INVENTORY_SLICE) -> DataFrame:
+    """Per state code and marker, the statistic's records dropped for a non-numeric count.
+
+    ``marker`` is the trimmed count text (such as ``(D)`` withheld or ``(Z)`` less than
+    half a unit), ``empty`` for blank text and ``missing`` for no text. The state code is
+    zero-padded to two characters, as in county ids.
+    """
+    sliced = with_value(survey_slice(records, slice_)).where(F.col("value").isNull())
+    text = strip_outer_space(F.col("value_text"))
+    marker = F.when(F.col("value_text").isNull(), F.lit("missing")).when(text == "", F.lit("empty")).otherwise(text)
+    return sliced.groupBy(zero_pad(F.col("state_ansi"), 2).alias("statefp"), marker.alias("marker")).agg(
+        F.count(F.lit(1)).alias("records")
+    )

@@ -83,6 +83,11 @@ def build_geoid(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def inventory_withheld_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per state and marker, inventory records dropped because the count is withheld."""
+    return inventory.withheld_counts(records(spark, tables))
+
+
 def inventory_clean(spark: SparkSession, tables: str) -> DataFrame:
     """The inventory statistic as numeric rows with a county id."""
     return clean_inventory(spark, tables)

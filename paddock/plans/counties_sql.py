@@ -135,3 +135,16 @@ SELECT geoid, source_desc, agg_level_desc, year, short_desc, domain_desc, value_
        load_time, response_id
 FROM ranked WHERE rn = 1
 """
+
+INVENTORY_WITHHELD_COUNTS = "WITH" + _RECORDS + """
+SELECT lpad(state_ansi, CAST(greatest(length(state_ansi), 2) AS INTEGER), '0') AS statefp,
+       CASE WHEN value_text IS NULL THEN 'missing'
+            WHEN regexp_replace(value_text, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty'
+            ELSE regexp_replace(value_text, '^\\s+|\\s+$', '', 'g') END AS marker,
+       CAST(count(*) AS BIGINT) AS records
+FROM recs
+WHERE source_desc = 'CENSUS' AND agg_level_desc = 'COUNTY' AND year = '2022'
+  AND commodity_desc = 'CATTLE' AND short_desc = 'CATTLE, INCL CALVES - INVENTORY'
+  AND domain_desc = 'TOTAL' AND value IS NULL
+GROUP BY 1, 2
+"""
