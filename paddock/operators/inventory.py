@@ -63,15 +63,20 @@ def exclude_codes(
     return counties.where(not_in_codes(column, codes))
 
 
-def boundary_attribute_join(counties: DataFrame, inventory: DataFrame) -> DataFrame:
+def boundary_attribute_join(counties: DataFrame, inventory: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Inner join of county boundaries to inventory rows on ``geoid``.
 
     One row per match: a county with several records repeats, unmatched rows on either
-    side vanish and a NULL id never matches. The geometry is carried through.
+    side vanish and a NULL id never matches. The geometry is carried through. The
+    boundary side is broadcast when a size probe allows it, or as ``broadcast`` says
+    when the caller has already probed it (a stream probes once, not per batch).
     """
     left = counties.select("geoid", "statefp", "geometry")
     right = inventory.select("geoid", "state_name", "state_ansi", "county_ansi", "value")
-    return join_small(right, left, "geoid", "inner").select(*JOINED_COLUMNS)
+    if broadcast is None:
+        return join_small(right, left, "geoid", "inner").select(*JOINED_COLUMNS)
+    side = F.broadcast(left) if broadcast else left
+    return right.join(side, "geoid", "inner").select(*JOINED_COLUMNS)
 
 
 def unmatched_geoids(inventory: DataFrame, counties: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from paddock import defaults
 from paddock.operators import cleaning, inventory, lookup, series
+from paddock.operators.joins import fits_broadcast
 from paddock.plans.trade import replace_series_rows
 from paddock.sources import extracts, responses
 
@@ -124,13 +125,14 @@ def county_inventory_stream(
     Responses without records are skipped and listed in ``empty_table``.
     """
     saved = _source(spark, source, schema, max_files)
-    contiguous = inventory.exclude_codes(counties)
+    contiguous = inventory.exclude_codes(counties).select("geoid", "statefp", "geometry")
+    small = fits_broadcast(contiguous)
 
     def join(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             clean = inventory.clean_inventory(responses.response_records(batch))
-            _append_batch(inventory.boundary_attribute_join(contiguous, clean), batch_id, table)
+            _append_batch(inventory.boundary_attribute_join(contiguous, clean, small), batch_id, table)
             _append_batch(responses.empty_responses(batch), batch_id, empty_table)
         finally:
             batch.unpersist()
