@@ -90,3 +90,51 @@ def test_latest_revision_merge(spark, work):
         counties.merge_latest_inventory(spark, path, counties.revision_records(spark.createDataFrame(batch, schema)))
     got = {r.geoid: (r.value, r.response_id) for r in counties.read_latest_inventory(spark, path).collect()}
     assert got == {"48001": (11.0, 2), "48002": (21.0, 2)}
+
+
+def test_extract_stream_loads_each_file_once(spark, work):
+    from paddock.sources import extracts
+
+    # Invented extract files: two land, the stream stops, a third lands and it resumes.
+    files = {
+        1: ["Title", "Period,Commodity,State,Value ($),Quantity", '2020-01-01,"A, b",Montana,10,1'],
+        2: ["Title", "Commodity,State,Period,Quantity,Value ($)", "A,Idaho,2020-02,2,20", "A,Idaho,2020-02,2,20"],
+        3: ["Title", "Period,Commodity,State,Value ($),Quantity", "2021-05-01,C,Utah,x,3", ""],
+    }
+    schema = "file_id bigint, line_no bigint, line string"
+    manifest = spark.createDataFrame(
+        [(f, f"f{f}.csv", "Bovine", "Import", T(2024, 1, f)) for f in files],
+        "file_id bigint, file_name string, animal_type string, flow_type string, delivered_at timestamp")
+    source, table, ckpt = (os.path.join(work, n) for n in ("source", "typed", "ckpt"))
+    lines_schema = spark.createDataFrame([], schema).schema
+    for group in ([1, 2], [3]):
+        rows = [(f, i + 1, t) for f in group for i, t in enumerate(files[f])]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        jobs.extract_stream(spark, source, lines_schema, manifest, table, ckpt).awaitTermination()
+    got = jobs.read_appended(spark, table)
+    every = spark.createDataFrame([(f, i + 1, t) for f in files for i, t in enumerate(files[f])], schema)
+    assert spark_rows(got.select(*extracts.load_extracts(manifest, every).columns)) == spark_rows(
+        extracts.load_extracts(manifest, every))
+    assert got.count() == 4
+
+
+def test_inventory_stream_joins_and_lists_empty_responses(spark, work):
+    schema = "response_id bigint, requested_at timestamp, http_status int, query string, body string"
+    square = [[[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]]]
+    boundaries = spark.createDataFrame(
+        [("48001", "48", "001", "One", square), ("02001", "02", "001", "Far", square)],
+        "geoid string, statefp string, countyfp string, name string, geometry array<array<array<struct<x:double,y:double>>>>")
+    batches = [
+        [_response(1, T(2023, 1, 1), [_rec("1", "1,000", "t"), _rec("1", "(D)", "t")]),
+         (2, T(2023, 1, 2), 400, "q", '{"error":["bad"]}')],
+        [_response(3, T(2023, 2, 1), [_rec("1", "5", "t")]), (4, T(2023, 2, 2), 200, "q", '{"data":[]}')],
+    ]
+    source, table, empty, ckpt = (os.path.join(work, n) for n in ("src", "joined", "empty", "ckpt"))
+    sschema = spark.createDataFrame([], schema).schema
+    for batch in batches:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        jobs.county_inventory_stream(spark, source, sschema, boundaries, table, empty, ckpt).awaitTermination()
+    joined = sorted((r.geoid, r.value) for r in jobs.read_appended(spark, table).collect())
+    assert joined == [("48001", 5.0), ("48001", 1000.0)]
+    listed = sorted((r.response_id, r.reason) for r in jobs.read_appended(spark, empty).collect())
+    assert listed == [(2, "missing"), (4, "empty")]
