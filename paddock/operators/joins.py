@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from paddock import defaults
 
+# Sides up to this many rows are measured by reading their row sizes once.
+SMALL_SIDE_ROWS = 10_000
+
 
 def fits_broadcast(
     df: DataFrame,
@@ -26,11 +29,17 @@ def fits_broadcast(
     out to be large. Bytes are measured as the JSON text of each row, an upper estimate
     of the in-memory size of the broadcast relation.
     """
-    probe = df.limit(max_rows + 1)
+    size = F.octet_length(F.to_json(F.struct(*df.columns)))
+    # Most sides are tiny: one bounded read of row sizes settles them.
+    head = df.select(size.alias("b")).limit(min(max_rows, SMALL_SIDE_ROWS) + 1).collect()
+    if len(head) <= min(max_rows, SMALL_SIDE_ROWS):
+        return max_bytes is None or sum(r["b"] or 0 for r in head) <= max_bytes
+    if max_rows <= SMALL_SIDE_ROWS:
+        return False
     aggs = [F.count(F.lit(1)).alias("n")]
     if max_bytes is not None:
-        aggs.append(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("b"))
-    row = probe.agg(*aggs).first()
+        aggs.append(F.sum(size).alias("b"))
+    row = df.limit(max_rows + 1).agg(*aggs).first()
     if row["n"] > max_rows:
         return False
     return max_bytes is None or (row["b"] or 0) <= max_bytes

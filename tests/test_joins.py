@@ -34,3 +34,13 @@ def test_lookup_check_both_paths(spark, monkeypatch):
         for wrong in (bad, nulls):
             with pytest.raises(ValueError):
                 lookup.checked_lookup(wrong)
+
+
+def test_size_probe_aggregate_path(spark, monkeypatch):
+    from paddock.operators import joins
+
+    monkeypatch.setattr(joins, "SMALL_SIDE_ROWS", 2)
+    side = spark.createDataFrame([(k, f"n{k}") for k in range(5)], "k bigint, name string")
+    assert joins.fits_broadcast(side, max_rows=10)
+    assert not joins.fits_broadcast(side, max_rows=4)
+    assert not joins.fits_broadcast(side, max_rows=10, max_bytes=10)
