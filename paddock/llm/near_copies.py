@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
 from paddock.llm.storage import stored
+from paddock.operators.joins import join_small
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -200,7 +201,9 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     keys = rows.select("row", "bands").join(own, "row").select("node", F.explode("bands").alias("band"))
     pairs = stored(candidate_pairs(keys), "candidate-pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().select(F.col("node.row").alias("row"), "node")
-    bags = stored(rows.select("row", "bag").join(compared, "row").select("node", "bag"), "compared-bags")
+    # Most texts have no candidate; while those with one are few, the bags of the others stay where they are.
+    bags = join_small(rows.select("row", "bag"), stored(compared, "compared-texts"), "row")
+    bags = stored(bags.select("node", "bag"), "compared-bags")
     roots = connected_components(similar_pairs(pairs, bags))
     groups = stored(texts.join(roots, "node", "left").select("words", F.coalesce("root", "node").alias("root")), "text-groups")
     return rows.select("doc_id", "text_hash", "row", "words").join(groups, "words").select(
