@@ -38,8 +38,9 @@ def fits_broadcast(
         return False
     aggs = [F.count(F.lit(1)).alias("n")]
     if max_bytes is not None:
-        aggs.append(F.sum(size).alias("b"))
-    row = df.limit(max_rows + 1).agg(*aggs).first()
+        aggs.append(F.sum("b").alias("b"))
+    # Only row sizes meet in the one task that a limit ends in.
+    row = df.select(size.alias("b")).limit(max_rows + 1).agg(*aggs).first()
     if row["n"] > max_rows:
         return False
     return max_bytes is None or (row["b"] or 0) <= max_bytes

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from paddock import defaults
 from paddock.functions.columns import loose_text
-from paddock.operators.joins import join_small
+from paddock.operators.joins import fits_broadcast, join_small
 
 _MATCHED = "_in_lookup"
 
 
-# Lookups up to this many rows are checked by reading them once (no shuffle).
-SMALL_LOOKUP_ROWS = 10_000
+def require_unique_keys(lookup: DataFrame, key: str = "commodity") -> None:
+    """Fail when a lookup key is NULL or occurs twice, in a lookup of any size.
+
+    A duplicate key would multiply the rows joined to it.
+    """
+    counts = lookup.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    if not counts.where(F.col("k").isNull() | (F.col("n") > 1)).isEmpty():
+        raise ValueError(f"lookup keys in column {key!r} must be unique and non-NULL")
 
 
 def checked_lookup(
@@ -27,35 +33,13 @@ def checked_lookup(
     max_rows: int = defaults.BROADCAST_MAX_ROWS,
     max_bytes: int = defaults.BROADCAST_MAX_BYTES,
 ) -> DataFrame:
-    """The lookup, broadcast when small, after checking its keys are unique and non-NULL.
+    """The whole lookup after checking its keys, broadcast when small.
 
-    Duplicate keys would multiply trade rows in the join, so they are rejected. A
-    lookup of at most ``SMALL_LOOKUP_ROWS`` rows is checked from one bounded read of its
-    keys and row sizes; a larger one by one aggregation over at most ``max_rows + 1``
-    rows, and one beyond that is joined with a shuffle instead of being broadcast.
+    Callers filter what this returns, never what they pass in, so that a key that is both
+    labelled and excluded is found.
     """
-    size = F.octet_length(F.to_json(F.struct(*lookup.columns)))
-    head = lookup.select(F.col(key).alias("k"), size.alias("b")).limit(SMALL_LOOKUP_ROWS + 1).collect()
-    if len(head) <= SMALL_LOOKUP_ROWS:
-        keys = [r["k"] for r in head]
-        if None in keys or len(set(keys)) != len(keys):
-            raise ValueError(f"lookup keys in column {key!r} must be unique and non-NULL")
-        return F.broadcast(lookup) if sum(r["b"] or 0 for r in head) <= max_bytes else lookup
-    probe = (
-        lookup.limit(max_rows + 1)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(key).alias("keys"),
-            F.count(key).alias("non_null"),
-            F.sum(size).alias("bytes"),
-        )
-        .first()
-    )
-    if probe["n"] > max_rows:
-        return lookup
-    if probe["non_null"] != probe["n"] or probe["keys"] != probe["n"]:
-        raise ValueError(f"lookup keys in column {key!r} must be unique and non-NULL")
-    return F.broadcast(lookup) if (probe["bytes"] or 0) <= max_bytes else lookup
+    require_unique_keys(lookup, key)
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows, max_bytes) else lookup
 
 
 def lookup_label(
@@ -86,7 +70,7 @@ def drop_unlabelled(df: DataFrame, lookup: DataFrame, key: str = "commodity", la
 
     An inner join: a NULL key never matches.
     """
-    side = checked_lookup(lookup.select(key, label).where(F.col(label).isNotNull()), key)
+    side = checked_lookup(lookup.select(key, label), key).where(F.col(label).isNotNull())
     return df.join(side, key, "inner").select(*df.columns, label)
 
 
@@ -102,7 +86,7 @@ def unmapped_keys(df: DataFrame, lookup: DataFrame, key: str = "commodity") -> D
 
 def excluded_keys(df: DataFrame, lookup: DataFrame, key: str = "commodity", label: str = "label") -> DataFrame:
     """Distinct keys that occur and that the lookup deliberately excludes (NULL label)."""
-    side = checked_lookup(lookup.where(F.col(label).isNull()).select(key), key)
+    side = checked_lookup(lookup.select(key, label), key).where(F.col(label).isNull())
     return df.select(key).join(side, key, "left_semi").distinct()
 
 

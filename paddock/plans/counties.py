@@ -244,10 +244,9 @@ def merge_latest_inventory(spark: SparkSession, path: str, new_records: DataFram
             "state_part"
         ).parquet(path)
         return
-    parts = stored.touched_partitions(new_records, "state_part")
-    if not parts:
+    if new_records.isEmpty():
         return
-    old = stored.read_partitions(spark, path, REVISION_SCHEMA, "state_part", parts)
+    old = stored.touched_rows(spark, path, REVISION_SCHEMA, "state_part", new_records)
     both = old.select(*new_records.columns).unionByName(new_records)
     latest = inventory.latest_revision(both, REVISION_KEYS, REVISION_ORDER)
     stored.overwrite_partitions(latest.select(*[f.name for f in REVISION_SCHEMA.fields]), path, "state_part")

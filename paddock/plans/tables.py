@@ -8,8 +8,6 @@ overwriting and a lost executor recomputes nothing from deleted files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +21,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table (a missing or empty folder is not)."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 
-def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, column: str, values: Sequence[str]
-) -> DataFrame:
-    """Rows of the stored table in the given partitions (pruned at planning time)."""
-    return spark.read.schema(schema).parquet(path).where(F.col(column).isin(list(values)))
-
-
-def touched_partitions(rows: DataFrame, column: str, limit: int = 100_000) -> list[str]:
-    """Distinct partition values of new rows; a merge touching more is rejected.
+def touched_rows(spark: SparkSession, path: str, schema: StructType, column: str, rows: DataFrame) -> DataFrame:
+    """Rows of the stored table in the partitions that ``rows`` touch.
 
-    The list is bounded: it names partitions, not rows.
+    The partition values stay a table of their own, however many there are; while it is
+    small, Spark reads no other partition.
     """
-    values = [r[0] for r in rows.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"a merge may touch at most {limit} partitions of {column!r}")
-    return values
+    touched = rows.select(column).distinct()
+    return spark.read.schema(schema).parquet(path).join(touched, column, "left_semi").select(*schema.names)
 
 
 def overwrite_partitions(merged: DataFrame, path: str, column: str) -> None:

@@ -255,7 +255,8 @@ def write_series_table(series_df: DataFrame, path: str) -> None:
 
 
 def read_series_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*series.TRADE_SERIES_COLUMNS)
+    """The stored series; a table written from no rows is empty."""
+    return spark.read.schema(SERIES_SCHEMA).parquet(path).select(*series.TRADE_SERIES_COLUMNS)
 
 
 def audit_cube(spark: SparkSession, tables: str) -> DataFrame:
@@ -393,10 +394,9 @@ def replace_series_rows(spark: SparkSession, path: str, updates: DataFrame) -> N
     if not stored.table_exists(spark, path):
         write_series_table(updates, path)
         return
-    months = stored.touched_partitions(updates, "year_month")
-    if not months:
+    if updates.isEmpty():
         return
-    old = stored.read_partitions(spark, path, SERIES_SCHEMA, "year_month", months)
+    old = stored.touched_rows(spark, path, SERIES_SCHEMA, "year_month", updates)
     kept = old.join(updates.select(*defaults.SERIES_KEYS), list(defaults.SERIES_KEYS), "left_anti")
     stored.overwrite_partitions(kept.select(*series.TRADE_SERIES_COLUMNS).unionByName(updates), path, "year_month")
 
@@ -413,11 +413,10 @@ def upsert_series(spark: SparkSession, path: str, new_rows: DataFrame, lookup_ta
     if not stored.table_exists(spark, path):
         write_series_table(series.with_price_and_id(delta), path)
         return
-    months = stored.touched_partitions(delta, "year_month")
-    if not months:
+    if delta.isEmpty():
         return
     keys = list(defaults.SERIES_KEYS)
-    old = stored.read_partitions(spark, path, SERIES_SCHEMA, "year_month", months).select(
+    old = stored.touched_rows(spark, path, SERIES_SCHEMA, "year_month", delta).select(
         *keys, *[F.col(c).alias(f"old_{c}") for c in ("total_value", "total_quantity", "num_transactions")]
     )
     both = old.join(delta.drop("year_month"), keys, "full_outer")

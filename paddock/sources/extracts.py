@@ -13,6 +13,8 @@ expression that follows CSV quoting, without a Python UDF.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,10 +73,15 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == HEADER_LINE).select(
         "file_id",
         F.col("line").alias("header"),
-        F.expr(f"transform(regexp_extract_all(line, '{_sql_literal(FIELD_PATTERN)}', 1), f -> {_unquote_sql('f')})").alias("names"),
+        header_names("line").alias("names"),
     )
 
 
+def header_names(header: str) -> Column:
+    """Field names of a header line, unquoted."""
+    return F.expr(f"transform(regexp_extract_all({header}, '{_sql_literal(FIELD_PATTERN)}', 1), f -> {_unquote_sql('f')})")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header that are not empty."""
     return lines.where((F.col("line_no") > HEADER_LINE) & (F.col("line") != ""))
@@ -116,9 +123,15 @@ def header_check(
     )
 
 
-def require_valid_headers(check: DataFrame) -> None:
-    """Fail when a file's header does not name every trade column exactly once."""
-    bad = check.where(~F.col("valid")).select("file_id", "header").limit(5).collect()
+def require_valid_headers(check: DataFrame, expected: Mapping[str, str] = defaults.EXTRACT_COLUMNS) -> None:
+    """Fail when a file's header does not name every trade column exactly once.
+
+    Further columns don't matter, even if their names repeat.
+    """
+    names = header_names("header")
+    once = [F.size(names) - F.size(F.array_remove(names, want)) == 1 for want in expected]
+    good = F.coalesce(reduce(and_, once), F.lit(False))
+    bad = check.where(~good).select("file_id", "header").limit(5).collect()
     if bad:
         raise ValueError(f"extract files with misaligned headers: {[tuple(r) for r in bad]}")
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock import defaults
 from paddock.operators import cleaning, inventory, lookup, series
 from paddock.operators.joins import fits_broadcast
+from paddock.plans.tables import table_exists
 from paddock.plans.trade import replace_series_rows
 from paddock.sources import extracts, responses
 
@@ -76,8 +77,13 @@ def series_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = series.with_price_and_id(batch.withColumn("year_month", F.date_format("period", "yyyy-MM")))
-        replace_series_rows(batch.sparkSession, table, updates)
+        # The state is updated once, however often the merge reads its rows.
+        batch = batch.persist()
+        try:
+            updates = series.with_price_and_id(batch.withColumn("year_month", F.date_format("period", "yyyy-MM")))
+            replace_series_rows(batch.sparkSession, table, updates)
+        finally:
+            batch.unpersist()
 
     return _start(totals, merge, checkpoint, mode="update")
 
@@ -93,17 +99,33 @@ def extract_stream(
 ) -> StreamingQuery:
     """Turn extract lines into typed, tagged trade rows as files land in ``source``.
 
-    Each landed file holds whole extract files, so a micro-batch carries every file's
-    header with its records; headers are checked per batch.
+    The lines of an extract file may arrive over several micro-batches, in any order. Headers
+    are kept in ``<table>_headers``; lines that come before their header wait in ``<table>_waiting``
+    and are loaded with the batch that brings it. Both are stored by batch, so a repeated
+    batch gives the same rows.
     """
     lines = _source(spark, source, schema, max_files)
 
+    def earlier(path: str, batch_id: int) -> DataFrame:
+        if not table_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+        return rows.where(F.col("batch_id") < batch_id).select(*lines.columns)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            landed = batch.where(F.col("line_no") == extracts.HEADER_LINE).select("file_id")
-            files = manifest.join(landed, "file_id", "left_semi")
-            _append_batch(extracts.load_extracts(files, batch), batch_id, table)
+            new = batch.where(F.col("line_no") == extracts.HEADER_LINE)
+            old = earlier(f"{table}_headers", batch_id)
+            known = new.unionByName(old)
+            rest = batch.where(F.col("line_no") > extracts.HEADER_LINE)
+            released = earlier(f"{table}_waiting", batch_id).join(new.select("file_id"), "file_id", "left_semi")
+            ready = rest.join(known.select("file_id"), "file_id", "left_semi").unionByName(released)
+            heads = known.join(ready.select("file_id").unionByName(new.select("file_id")), "file_id", "left_semi")
+            files = manifest.join(heads.select("file_id"), "file_id", "left_semi")
+            _append_batch(extracts.load_extracts(files, heads.unionByName(ready)), batch_id, table)
+            _append_batch(rest.join(known.select("file_id"), "file_id", "left_anti"), batch_id, f"{table}_waiting")
+            _append_batch(new, batch_id, f"{table}_headers")
         finally:
             batch.unpersist()
 

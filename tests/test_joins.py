@@ -20,7 +20,7 @@ def test_fallback_join_matches_broadcast(spark):
         assert spark_rows(wide) == spark_rows(narrow), how
 
 
-def test_lookup_check_both_paths(spark, monkeypatch):
+def test_lookup_check_at_every_size(spark):
     import pytest
 
     from paddock.operators import lookup
@@ -28,14 +28,24 @@ def test_lookup_check_both_paths(spark, monkeypatch):
     good = spark.createDataFrame([(f"k{i}", "l") for i in range(50)], "commodity string, label string")
     bad = good.union(spark.createDataFrame([("k3", "m")], "commodity string, label string"))
     nulls = good.union(spark.createDataFrame([(None, "m")], "commodity string, label string"))
-    for small in (10_000, 10):  # read once, or aggregated
-        monkeypatch.setattr(lookup, "SMALL_LOOKUP_ROWS", small)
-        lookup.checked_lookup(good)
+    for most in (1_000_000, 10):  # broadcast, or joined with a shuffle
+        lookup.checked_lookup(good, max_rows=most)
         for wrong in (bad, nulls):
             with pytest.raises(ValueError):
-                lookup.checked_lookup(wrong)
+                lookup.checked_lookup(wrong, max_rows=most)
 
 
+def test_key_both_labelled_and_excluded_is_rejected(spark):
+    import pytest
+
+    from paddock.operators import lookup
+
+    both = spark.createDataFrame([("k", "l"), ("k", None)], "commodity string, label string")
+    rows = spark.createDataFrame([("k",)], "commodity string")
+    for use in (lookup.drop_unlabelled, lookup.excluded_keys, lookup.lookup_label):
+        with pytest.raises(ValueError):
+            use(rows, both)
+
 def test_size_probe_aggregate_path(spark, monkeypatch):
     from paddock.operators import joins
 
