@@ -29,8 +29,14 @@ SIMILARITY = 0.8
 # With 25 bands of 5 places, a pair of similarity 0.8 is missed once in 20,000 times.
 BANDS, PLACES = 25, 5
 SIGNATURE = BANDS * PLACES
-# All members of a bucket up to this size are compared; members of a larger one meet its centre.
+# All members of a bucket up to this size are compared; members of a larger one meet its centre
+# first, and then those members of it that are not in their group yet.
 SMALL_BUCKET = 40
+# Places in which two texts must agree to be compared in that second step. A pair of similarity 0.8
+# agrees in 100 on average and in fewer than 75 once in a million times.
+LEAST_AGREEMENT = 75
+# Texts of a large bucket that one task compares with as many others.
+BLOCK = 2_000
 MEMO_WORDS = 300_000
 _WORD = re.compile(r"\w+")
 
@@ -119,8 +125,13 @@ def band_keys(sign: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def place_marks(sign: np.ndarray) -> np.ndarray:
+    """One byte for each place of each signature, to count the places in which two texts agree."""
+    return (mix(sign.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+
+
 def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``text_hash``, ``words`` (digest of the words in a row), ``bands`` (keys) and ``bag`` (marks) of every text."""
+    """``doc_id``, ``text_hash``, ``words`` (digest of the words in a row), ``bands`` (keys), ``places`` (bytes) and ``bag`` (marks) of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -129,32 +140,38 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
                 part = batch.slice(at, 250)
                 words = [_WORD.findall((t or "").lower()) for t in part.column(2).to_pylist()]
                 bags = [shingles(w, hashes) for w in words]
-                keys = band_keys(signatures(bags))
+                sign = signatures(bags)
+                keys = band_keys(sign)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         part.column(1),
                         pa.array([hashlib.blake2b(" ".join(w).encode(), digest_size=16).digest() for w in words], pa.binary()),
                         pa.array([k if w else [] for k, w in zip(keys.tolist(), words)], pa.list_(pa.int64())),
+                        pa.array([m.tobytes() for m in place_marks(sign)], pa.binary()),
                         pa.array([bag_as_set(*b).tobytes() for b in bags], pa.binary()),
                     ],
-                    names=["doc_id", "text_hash", "words", "bands", "bag"],
+                    names=["doc_id", "text_hash", "words", "bands", "places", "bag"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
     narrow = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    return narrow.mapInArrow(run, f"doc_id {kind}, text_hash long, words binary, bands array<long>, bag binary")
+    return narrow.mapInArrow(run, f"doc_id {kind}, text_hash long, words binary, bands array<long>, places binary, bag binary")
+
+
+def bucket_members(keys: DataFrame) -> DataFrame:
+    """Rows of ``node`` and ``band`` whose band holds several nodes, with its ``size``."""
+    sizes = stored(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket-sizes")
+    return stored(keys.join(sizes, "band"), "bucket-members")
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes to compare, from rows of ``node`` and ``band``.
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of nodes to compare first.
 
     In a bucket of up to SMALL_BUCKET nodes every node meets every other. In a larger one, every
     node meets the centre: the node that shares its buckets with most others. Copies of one text
     differ from it in different places, so the text itself lies in most of their buckets.
     """
-    sizes = stored(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket-sizes")
-    members = stored(keys.join(sizes, "band"), "bucket-members")
     small = members.where(F.col("size") <= SMALL_BUCKET)
     a, b = small.select("band", F.col("node").alias("a")), small.select("band", F.col("node").alias("b"))
     near = a.join(b, "band").where("a < b").select("a", "b")
@@ -167,6 +184,48 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     return near.unionByName(star).distinct()
 
 
+def pairs_between_groups(members: DataFrame, roots: DataFrame, places: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of large buckets that may link two groups which the centres left apart.
+
+    ``roots`` names the group of linked nodes, ``places`` has ``row`` and the bytes of its signature. In
+    every bucket that still holds several groups, the nodes outside its largest one meet all nodes
+    of other groups. Tasks compare signatures, a block of nodes with another, and return only pairs
+    that agree in LEAST_AGREEMENT places.
+    """
+    large = members.where(F.col("size") > SMALL_BUCKET).join(roots, "node", "left")
+    large = stored(large.select("band", "size", "node", F.coalesce("root", "node").alias("root")), "bucket-groups")
+    groups = large.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
+    groups = groups.agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    open_ = large.join(stored(groups, "open-buckets"), "band")
+    open_ = open_.withColumn("outside", F.col("root") != F.col("main.root")).withColumn("row", F.col("node.row"))
+    known = stored(join_small(places, stored(open_.select("row").distinct(), "open-texts"), "row"), "open-places")
+    # A bucket's nodes are dealt into blocks, as are those outside its largest group; each block meets each.
+    of_all, of_outside = F.ceil(F.col("size") / BLOCK), F.ceil((F.col("size") - F.col("main.n")) / BLOCK)
+    own = F.xxhash64("row")
+    rows = open_.join(known, "row")
+    asked = rows.where("outside").withColumns({"x": F.pmod(own, of_outside), "y": F.explode(F.sequence(F.lit(0).cast("long"), of_all - 1))})
+    others = rows.withColumns({"x": F.explode(F.sequence(F.lit(0).cast("long"), of_outside - 1)), "y": F.pmod(own, of_all)})
+    sides = asked.withColumn("asks", F.lit(True)).unionByName(others.withColumn("asks", F.lit(False)))
+
+    def agree(block: pa.Table) -> pa.Table:
+        asks = block["asks"].to_numpy()
+        marks = np.frombuffer(b"".join(block["places"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+        group = block["group"].to_numpy()
+        met = np.flatnonzero(~asks)
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for one in np.flatnonzero(asks):
+            found = met[((marks[met] == marks[one]).sum(axis=1) >= LEAST_AGREEMENT) & (group[met] != group[one])]
+            a.append(np.full(len(found), one))
+            b.append(found)
+        nodes = block["node"].combine_chunks()
+        return pa.table({"a": nodes.take(pa.array(np.concatenate(a))), "b": nodes.take(pa.array(np.concatenate(b)))})
+
+    kind = members.schema["node"].dataType.simpleString()
+    sides = sides.select("band", "x", "y", "asks", "node", F.col("root.row").alias("group"), "places")
+    pairs = sides.groupBy("band", "x", "y").applyInArrow(agree, f"a {kind}, b {kind}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def similar_pairs(pairs: DataFrame, bags: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Those ``pairs`` whose bags overlap by at least ``similarity``; ``bags`` has ``node`` and ``bag``."""
 
@@ -199,12 +258,19 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     texts = stored(rows.groupBy("words").agg(F.min(node).alias("node")), "distinct-texts")
     own = texts.select(F.col("node.row").alias("row"), "node")
     keys = rows.select("row", "bands").join(own, "row").select("node", F.explode("bands").alias("band"))
-    pairs = stored(candidate_pairs(keys), "candidate-pairs")
+    members = bucket_members(keys)
+    pairs = stored(candidate_pairs(members), "candidate-pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().select(F.col("node.row").alias("row"), "node")
     # Most texts have no candidate; while those with one are few, the bags of the others stay where they are.
     bags = join_small(rows.select("row", "bag"), stored(compared, "compared-texts"), "row")
     bags = stored(bags.select("node", "bag"), "compared-bags")
-    roots = connected_components(similar_pairs(pairs, bags))
+    links = stored(similar_pairs(pairs, bags), "similar-pairs")
+    roots = connected_components(links)
+    # Every node of a large bucket has met a centre, so its bag is among those at hand.
+    further = stored(pairs_between_groups(members, roots, rows.select("row", "places")), "further-pairs")
+    further = stored(similar_pairs(further, bags), "further-links")
+    if not further.isEmpty():
+        roots = connected_components(links.unionByName(further))
     groups = stored(texts.join(roots, "node", "left").select("words", F.coalesce("root", "node").alias("root")), "text-groups")
     return rows.select("doc_id", "text_hash", "row", "words").join(groups, "words").select(
         "doc_id", "text_hash", F.col("root.doc_id").alias("group_id"), (F.col("row") == F.col("root.row")).alias("kept")
