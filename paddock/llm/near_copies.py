@@ -32,11 +32,8 @@ SIGNATURE = BANDS * PLACES
 # All members of a bucket up to this size are compared; members of a larger one meet its centre
 # first, and then those members of it that are not in their group yet.
 SMALL_BUCKET = 40
-# Places in which two texts must agree to be compared in that second step. A pair of similarity 0.8
-# agrees in 100 on average and in fewer than 75 once in a million times.
-LEAST_AGREEMENT = 75
-# Texts of a large bucket that one task compares with as many others.
-BLOCK = 2_000
+# Bytes of bags of a large bucket that one task compares with as many others.
+BLOCK_BYTES = 8_000_000
 MEMO_WORDS = 300_000
 _WORD = re.compile(r"\w+")
 
@@ -125,13 +122,8 @@ def band_keys(sign: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def place_marks(sign: np.ndarray) -> np.ndarray:
-    """One byte for each place of each signature, to count the places in which two texts agree."""
-    return (mix(sign.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
-
-
 def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``text_hash``, ``words`` (digest of the words in a row), ``bands`` (keys), ``places`` (bytes) and ``bag`` (marks) of every text."""
+    """``doc_id``, ``text_hash``, ``words`` (digest of the words in a row), ``bands`` (keys) and ``bag`` (marks) of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -140,23 +132,21 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
                 part = batch.slice(at, 250)
                 words = [_WORD.findall((t or "").lower()) for t in part.column(2).to_pylist()]
                 bags = [shingles(w, hashes) for w in words]
-                sign = signatures(bags)
-                keys = band_keys(sign)
+                keys = band_keys(signatures(bags))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         part.column(1),
                         pa.array([hashlib.blake2b(" ".join(w).encode(), digest_size=16).digest() for w in words], pa.binary()),
                         pa.array([k if w else [] for k, w in zip(keys.tolist(), words)], pa.list_(pa.int64())),
-                        pa.array([m.tobytes() for m in place_marks(sign)], pa.binary()),
                         pa.array([bag_as_set(*b).tobytes() for b in bags], pa.binary()),
                     ],
-                    names=["doc_id", "text_hash", "words", "bands", "places", "bag"],
+                    names=["doc_id", "text_hash", "words", "bands", "bag"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
     narrow = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    return narrow.mapInArrow(run, f"doc_id {kind}, text_hash long, words binary, bands array<long>, places binary, bag binary")
+    return narrow.mapInArrow(run, f"doc_id {kind}, text_hash long, words binary, bands array<long>, bag binary")
 
 
 def bucket_members(keys: DataFrame) -> DataFrame:
@@ -184,46 +174,61 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return near.unionByName(star).distinct()
 
 
-def pairs_between_groups(members: DataFrame, roots: DataFrame, places: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of large buckets that may link two groups which the centres left apart.
+def links_between_groups(members: DataFrame, roots: DataFrame, bags: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``a`` and ``b`` within large buckets between groups which the centres left apart.
 
-    ``roots`` names the group of linked nodes, ``places`` has ``row`` and the bytes of its signature. In
-    every bucket that still holds several groups, the nodes outside its largest one meet all nodes
-    of other groups. Tasks compare signatures, a block of nodes with another, and return only pairs
-    that agree in LEAST_AGREEMENT places.
+    ``roots`` names the group of linked nodes. In every bucket that still holds several groups, the
+    nodes outside its largest one meet all others. Tasks compare a block of bags with another
+    and return no more links than join the groups of a block, however many pairs are similar.
     """
     large = members.where(F.col("size") > SMALL_BUCKET).join(roots, "node", "left")
-    large = stored(large.select("band", "size", "node", F.coalesce("root", "node").alias("root")), "bucket-groups")
+    large = stored(large.select("band", "node", F.coalesce("root", "node").alias("root")), "bucket-groups")
     groups = large.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
     groups = groups.agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    open_ = large.join(stored(groups, "open-buckets"), "band")
-    open_ = open_.withColumn("outside", F.col("root") != F.col("main.root")).withColumn("row", F.col("node.row"))
-    known = stored(join_small(places, stored(open_.select("row").distinct(), "open-texts"), "row"), "open-places")
-    # A bucket's nodes are dealt into blocks, as are those outside its largest group; each block meets each.
-    of_all, of_outside = F.ceil(F.col("size") / BLOCK), F.ceil((F.col("size") - F.col("main.n")) / BLOCK)
-    own = F.xxhash64("row")
-    rows = open_.join(known, "row")
-    asked = rows.where("outside").withColumns({"x": F.pmod(own, of_outside), "y": F.explode(F.sequence(F.lit(0).cast("long"), of_all - 1))})
-    others = rows.withColumns({"x": F.explode(F.sequence(F.lit(0).cast("long"), of_outside - 1)), "y": F.pmod(own, of_all)})
-    sides = asked.withColumn("asks", F.lit(True)).unionByName(others.withColumn("asks", F.lit(False)))
-
-    def agree(block: pa.Table) -> pa.Table:
-        asks = block["asks"].to_numpy()
-        marks = np.frombuffer(b"".join(block["places"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-        group = block["group"].to_numpy()
-        met = np.flatnonzero(~asks)
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for one in np.flatnonzero(asks):
-            found = met[((marks[met] == marks[one]).sum(axis=1) >= LEAST_AGREEMENT) & (group[met] != group[one])]
-            a.append(np.full(len(found), one))
-            b.append(found)
+    apart = large.join(stored(groups, "divided-buckets"), "band")
+    apart = apart.select("band", "node", F.col("root.row").alias("group"), (F.col("root") != F.col("main.root")).alias("outside"))
+    apart = stored(apart.join(bags.select("node", F.octet_length("bag").alias("bytes")), "node"), "divided-members")
+    # Rows are the blocks of nodes outside the largest group, columns those of all nodes.
+    blocks = apart.groupBy("band").agg(
+        F.ceil(F.sum(F.when(F.col("outside"), F.col("bytes"))) / BLOCK_BYTES).alias("rows"),
+        F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("columns"),
+    )
+    own = F.xxhash64("node")
+    placed = apart.join(stored(blocks, "bucket-blocks"), "band").withColumns({"x": F.pmod(own, "rows"), "y": F.pmod(own, "columns")})
+    zero = F.lit(0).cast("long")
+    along = F.transform(F.sequence(zero, F.col("columns") - 1), lambda y: F.struct(F.col("x").alias("x"), y.alias("y")))
+    down = F.transform(F.sequence(zero, F.col("rows") - 1), lambda x: F.struct(x.alias("x"), F.col("y").alias("y")))
+    cells = F.array_distinct(F.when(F.col("outside"), F.concat(along, down)).otherwise(down))
+    placed = placed.withColumn("cell", F.explode(cells)).select(
+        "band", "cell", "node", "group", (F.col("outside") & (F.col("x") == F.col("cell.x"))).alias("asks"), (F.col("y") == F.col("cell.y")).alias("met")
+    )
+
+    def join_groups(block: pa.Table) -> pa.Table:
+        marks = [np.frombuffer(b, np.uint32) for b in block["bag"].to_pylist()]
+        group, met = block["group"].to_numpy().copy(), np.flatnonzero(block["met"].to_numpy())
+        sizes = np.array([len(m) for m in marks])
+        known, codes = np.unique(np.concatenate(marks), return_inverse=True)
+        ends = np.cumsum(sizes)
+        theirs = np.concatenate([codes[ends[i] - sizes[i] : ends[i]] for i in met]) if len(met) else codes[:0]
+        starts = np.cumsum(sizes[met]) - sizes[met]
+        a, b = [], []
+        for one in np.flatnonzero(block["asks"].to_numpy()) if len(met) else ():
+            if (group[met] == group[one]).all():
+                continue
+            flags = np.zeros(len(known), np.int32)
+            flags[codes[ends[one] - sizes[one] : ends[one]]] = 1
+            both = np.add.reduceat(flags[theirs], starts)
+            near = met[both >= similarity * (sizes[met] + sizes[one] - both)]
+            for other in near[np.unique(group[near], return_index=True)[1]]:
+                if group[other] != group[one]:
+                    a.append(one)
+                    b.append(other)
+                    group[group == group[other]] = group[one]
         nodes = block["node"].combine_chunks()
-        return pa.table({"a": nodes.take(pa.array(np.concatenate(a))), "b": nodes.take(pa.array(np.concatenate(b)))})
+        return pa.table({"a": nodes.take(pa.array(a, pa.int64())), "b": nodes.take(pa.array(b, pa.int64()))})
 
     kind = members.schema["node"].dataType.simpleString()
-    sides = sides.select("band", "x", "y", "asks", "node", F.col("root.row").alias("group"), "places")
-    pairs = sides.groupBy("band", "x", "y").applyInArrow(agree, f"a {kind}, b {kind}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return placed.join(bags, "node").groupBy("band", "cell").applyInArrow(join_groups, f"a {kind}, b {kind}")
 
 
 def similar_pairs(pairs: DataFrame, bags: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -267,8 +272,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     links = stored(similar_pairs(pairs, bags), "similar-pairs")
     roots = connected_components(links)
     # Every node of a large bucket has met a centre, so its bag is among those at hand.
-    further = stored(pairs_between_groups(members, roots, rows.select("row", "places")), "further-pairs")
-    further = stored(similar_pairs(further, bags), "further-links")
+    further = stored(links_between_groups(members, roots, bags), "further-links")
     if not further.isEmpty():
         roots = connected_components(links.unionByName(further))
     groups = stored(texts.join(roots, "node", "left").select("words", F.coalesce("root", "node").alias("root")), "text-groups")

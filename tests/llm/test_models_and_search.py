@@ -76,10 +76,10 @@ def test_signature_estimates_weighted_similarity():
     assert abs(np.mean(off)) < 0.015
 
 
-@pytest.mark.parametrize(("small_bucket", "block"), [(40, 2_000), (1, 2)])
+@pytest.mark.parametrize(("small_bucket", "block"), [(40, 8_000_000), (1, 2_000)])
 def test_near_copies_equal_brute_force(spark, monkeypatch, small_bucket, block):
     monkeypatch.setattr(near, "SMALL_BUCKET", small_bucket)
-    monkeypatch.setattr(near, "BLOCK", block)
+    monkeypatch.setattr(near, "BLOCK_BYTES", block)
     random.seed(11)
     words = [f"w{i}" for i in range(3000)]
     texts = [None, "", "!!", "one two", "One, two!"]
