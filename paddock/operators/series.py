@@ -156,9 +156,9 @@ def series_missing_months(
     parts = list(defaults.SERIES_ID_PARTS)
     first, last = start.replace(day=1), end.replace(day=1)
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    present = labelled.groupBy(*parts).agg(
-        F.collect_set(F.trunc("period", "month")).alias("present")
-    )
+    # Rows reduce to distinct months before the shuffle; only those are gathered.
+    distinct = labelled.select(*parts, F.trunc("period", "month").alias("month")).distinct()
+    present = distinct.groupBy(*parts).agg(F.collect_set("month").alias("present"))
     return present.select(
         series_id(parts).alias("series_id"),
         *parts,

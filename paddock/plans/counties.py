@@ -113,27 +113,30 @@ def boundary_attribute_join(spark: SparkSession, tables: str) -> DataFrame:
 def county_inventory(spark: SparkSession, tables: str, reports: str | None = None) -> DataFrame:
     """Contiguous-state counties joined to the inventory; fails without any record.
 
-    The job's reports (NULLs per column, row and column counts) are written to
-    ``reports`` or a new folder under the checkpoint root; the joined table is returned
-    lazily.
+    The job's reports (NULLs per column, row and column counts, responses without data)
+    are written to ``reports`` or a new folder under the checkpoint root; the joined table
+    is returned lazily. The clean inventory is written once, so that the reports and
+    the result do not parse the responses again.
     """
     responses.require_records(records(spark, tables))
     reports = reports or new_work_dir(spark, "county_inventory_reports")
-    items = county_inventory_reports(spark, tables).items()
+    clean, path = clean_inventory(spark, tables), new_work_dir(spark, "clean_inventory")
+    clean.write.parquet(path)
+    clean = spark.read.schema(clean.schema).parquet(path)
+    joined = inventory.boundary_attribute_join(contiguous_counties(spark, tables), clean)
+    items = {
+        "null_profile": quality.null_profile(joined).coalesce(1),
+        "table_shape": inventory.table_shape(joined).coalesce(1),
+        "empty_responses": empty_responses(spark, tables),
+    }
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        for job in [pool.submit(_write_report, df, f"{reports}/{name}") for name, df in items]:
+        for job in [pool.submit(_write_report, df, f"{reports}/{name}") for name, df in items.items()]:
             job.result()
-    return joined_inventory(spark, tables)
+    return joined
 
 
 def _write_report(report: DataFrame, path: str) -> None:
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def county_inventory_reports(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    """Reports of the county job: NULLs per column and the table's shape."""
-    joined = joined_inventory(spark, tables)
-    return {"null_profile": quality.null_profile(joined), "table_shape": inventory.table_shape(joined)}
+    report.write.mode("overwrite").parquet(path)
 
 
 def county_inventory_null_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,8 +31,8 @@ def response_records(
 ) -> DataFrame:
     """One row per element of each body's ``data`` array, in order.
 
-    ``record_no`` is the 1-based position. Fields are kept as text; a JSON number keeps
-    its literal text, a missing key or JSON null gives NULL. Bodies without a data
+    ``record_no`` is the 1-based position. Fields are read as text; a JSON number
+    may lose trailing zeros, a missing key or JSON null gives NULL. Bodies without a data
     array, with an empty one, or that are not JSON give no rows. ``Value`` is renamed
     ``value_text``.
     """
