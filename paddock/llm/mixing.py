@@ -11,16 +11,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.samples import labelled_sample
 from paddock.llm.storage import stored
 
 TRAINING_DOCS = 8_000
-# Words the classifier knows: the most telling ones of those in at least MIN_DOCS sampled documents.
-VOCABULARY = 400
-MIN_DOCS = 20
+# Words that the classifier knows for each domain: those that speak most for it, of the words in at
+# least MIN_DOCS sampled documents. A rare domain, or one in several languages, thus has its own.
+DOMAIN_WORDS = 200
+MIN_DOCS = 5
 # Memberships are rounded to this many decimals, so that equal ones can be added up.
 DECIMALS = 2
 STEPS = 40
@@ -47,9 +48,11 @@ def word_evidence(sample: DataFrame) -> tuple[DataFrame, list[str]]:
         F.log((F.col(f"n{i}") + 0.5 * sizes[n] / total) / (sizes[n] + 0.5) * total / (F.col("n") + 0.5)).alias(f"w{i}")
         for i, n in enumerate(names)
     ]
-    telling = F.col("n") * F.greatest(*[F.abs(w) for w in weights], F.lit(0.0), F.lit(0.0))
-    known = counts.where(F.col("n") >= MIN_DOCS).select("word", telling.alias("telling"), *weights)
-    known = known.orderBy(F.desc("telling"), "word").limit(VOCABULARY).drop("telling")
+    known = counts.where(F.col("n") >= MIN_DOCS).select("*", *weights)
+    telling = F.posexplode(F.array(*[F.col(f"n{i}") * F.col(f"w{i}") for i in range(len(names))])).alias("domain", "telling")
+    known = known.select("word", *[f"w{i}" for i in range(len(names))], telling)
+    best = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("telling"), "word"))
+    known = known.withColumn("place", best).where(F.col("place") <= DOMAIN_WORDS).dropDuplicates(["word"]).drop("domain", "telling", "place")
     prior = known.sparkSession.range(1).select(F.lit(PRIOR).alias("word"), *[F.lit(math.log(sizes[n] / total)).alias(f"w{i}") for i, n in enumerate(names)])
     return known.unionByName(prior), names
 

@@ -169,3 +169,19 @@ def test_mixing_reaches_targets(spark):
     assert found["sea"] == pytest.approx(found["hill"], rel=0.15)
     assert {r.rate for r in mix_to_targets(docs, labels.limit(0), {"sea": 1}).collect()} == {1.0}
     assert mix_to_targets(docs.limit(0), labels, {"sea": 1}).count() == 0
+
+
+def test_mixing_knows_a_rare_domain_in_each_language(spark):
+    random.seed(17)
+    rows = []
+    for i in range(1200):
+        lang = "b" if i % 10 == 0 else "a"
+        rude = i // 10 % 8 == 0
+        words = random.sample([f"{lang}{j}" for j in range(10)], k=8) + [f"rude-{lang}{j}" for j in range(5 * rude)]
+        rows.append((i, " ".join(words), "toxic" if rude else "clean", lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string, lang string")
+    labels = docs.where("doc_id < 800").select("doc_id", F.col("kind").alias("domain"))
+    rates = mix_to_targets(docs, labels, {"clean": 0.97, "toxic": 0.03}).join(docs, "doc_id")
+    found = rates.where("kind = 'toxic' and doc_id >= 800 and lang = 'b'").select(F.col("domains")["toxic"]).collect()
+    assert len(found) == 5
+    assert all(r[0] > 0.5 for r in found)
