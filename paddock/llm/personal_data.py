@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_DOCS = 20_000
 ROUNDS = 30
 # Share of spans above the threshold that must be secrets among held-out documents.
 PRECISION = 0.9
@@ -145,18 +144,25 @@ class SecretTrees:
         return [(a, b, leaf) for (a, b), leaf in sums.items()]
 
 
-def train_trees(docs: DataFrame, rows: int = TRAINING_DOCS) -> SecretTrees:
-    """Grow trees on the proposals in about ``rows`` documents, chosen by a hash of their text.
+def train_trees(docs: DataFrame) -> SecretTrees:
+    """Grow trees on the proposals in all documents, counted by their features.
 
-    Half of the documents grow the trees, the other half sets the threshold. Without proposals of
+    Half of the documents, chosen by a hash of their text, grow the trees; the other half sets the
+    threshold. Where one half holds no secret, all documents serve for both. Without proposals of
     both labels there is no tree, and nothing is accepted.
     """
-    share = min(1.0, rows / max(1, docs.count()))
-    key = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = docs.where(F.col("text").isNotNull() & (key < int(share * 1_000_000))).select((key % 2).alias("half"), F.explode(proposals(F.col("text"))).alias("span"))
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")
+    found = docs.where(F.col("text").isNotNull()).select(half, F.explode(proposals(F.col("text"))).alias("span"))
     span = F.col("span")
-    cells = sample.select("half", known_secret(span).alias("secret"), F.array(*features(span)).alias("bits"))
+    cells = found.select("half", known_secret(span).alias("secret"), F.array(*features(span)).alias("bits"))
     cells = [(r["half"], r["secret"], tuple(r["bits"]), r["count"]) for r in cells.groupBy("half", "secret", "bits").count().collect()]
+    return _fit(cells)
+
+
+def _fit(cells: list[tuple[int, bool, tuple[bool, ...], int]]) -> SecretTrees:
+    """Trees and threshold from counted feature combinations of both halves."""
+    if len({half for half, secret, _, _ in cells if secret}) < 2:
+        cells = [(half, *c[1:]) for c in cells for half in (0, 1)]
     trees = SecretTrees(_grow([c[1:] for c in cells if c[0] == 0]), math.inf)
     # Lowest threshold above which enough of the other half's spans are secrets.
     right = total = 0

@@ -143,5 +143,16 @@ def test_trees_add_secrets_and_leave_numbers(spark):
     assert all(r.n == r.doc_id % 2 for r in found)
 
 
+@pytest.mark.parametrize("secrets", [1, 6])
+def test_few_secrets_in_a_large_table_are_found(spark, secrets):
+    # Invented credentials.
+    key = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40)
+    rare = F.col("id") % (300_000 // secrets) == 7
+    text = F.when(rare, F.concat(F.lit('token = "'), key, F.lit('"'))).when(F.col("id") % 10 == 0, F.concat(F.lit("order 12345678"), F.col("id") + 10**6))
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.coalesce(text, F.lit("some words")).alias("text"))
+    found = pii.find_personal_data(docs, pii.train_trees(docs)).where(F.size("secret") > 0)
+    assert sorted(r.doc_id for r in found.select("doc_id").collect()) == [7 + i * (300_000 // secrets) for i in range(secrets)]
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokenizer_path("word_bpe_49k.json"))
