@@ -1,8 +1,9 @@
-"""Personal data in texts: exact rules for four kinds, boosted trees for credentials.
+"""Personal data in texts: exact rules for four kinds, boosted trees for credentials and loose spellings.
 
 The rules find e-mail addresses, IP addresses, card numbers and phone numbers. Besides, generous
-generators propose spans that could be a secret; they may overlap. Boosted trees judge their
-format and the text before them, and a threshold set on documents that the trees did not
+generators propose spans that could be a secret, and e-mail addresses, phone and card numbers in
+spellings that the rules miss; they may overlap. Boosted trees judge their format
+and the text before them, and a threshold set on documents that the trees did not
 learn from decides. Everything that touches text is a Spark expression; the trees are grown on
 counts of feature combinations, of which there is a bounded number.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,21 +116,109 @@ def known_secret(span: Column) -> Column:
     return (named | span["found"].rlike("^(?:AKIA|ASIA)[0-9A-Z]{16}$")) & span["found"].rlike("[0-9]")
 
 
+@dataclass(frozen=True)
+class Loose:
+    """Spans of a kind in any spelling: their ``pattern``, a ``sign`` that texts with such spans have, ``features``
+    that each speak for the kind, and what is ``known`` of a span: True, False, or NULL to leave it to the trees."""
+
+    pattern: str
+    sign: str
+    features: Callable[[Column], list[Column]]
+    known: Callable[[Column], Column]
+
+    def proposals(self, text: Column) -> Column:
+        return F.when(text.rlike(self.sign), spans(text, self.pattern)).otherwise(F.expr(f"cast(array() as array<{_SPAN}>)"))
+
+
+_AT = r"\x20?[(\[{]\x20?at\x20?[)\]}]\x20?|\x20at\x20"
+_DOT = r"\x20?[(\[{]\x20?dot\x20?[)\]}]\x20?|\x20dot\x20"
+_GAP = r"[\x20\xa0._/|*\u2010-\u2015-]{1,3}"
+# Words and signs before a number that is neither a phone nor a card number.
+_COUNTED = r"(?i)(?:[$€£#]|\b(?:order|invoice|isbn|no|nr|id))[.:\x20]*$"
+
+
+def _email_features(span: Column) -> list[Column]:
+    found = span["found"]
+    return [
+        found.rlike(rf"(?i)(?:\.|{_DOT})[a-z]{{2,}}$"),
+        found.rlike(r"(?i)[^a-z](?:com|org|net|edu|gov|info|[a-z]{2})$"),
+        # "look at example.com" names a site.
+        ~found.rlike(r"(?i)\x20at\x20.*\.[a-z0-9-]+$"),
+    ]
+
+
+def _phone_features(span: Column) -> list[Column]:
+    found = span["found"]
+    return [
+        F.char_length(_digits(found)).between(9, 13),
+        found.rlike(r"^\(?[0-9]{3}\)?[^0-9]{0,2}[0-9]{3}[^0-9][0-9]{4}$|^\(?0"),
+        ~found.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"),
+        ~found.rlike(r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2})"),
+        ~span["before"].rlike(_COUNTED),
+    ]
+
+
+def _card_features(span: Column) -> list[Column]:
+    found = span["found"]
+    return [
+        _luhn(_digits(found)),
+        found.rlike("^[3-6]"),
+        found.rlike(r"^[0-9]+(?:([^0-9]+)[0-9]+(?:\1[0-9]+)*)?$"),
+        ~span["before"].rlike(_COUNTED),
+    ]
+
+
+def _known_phone(span: Column) -> Column:
+    length, _, not_ip, not_date, not_counted = _phone_features(span)
+    named = span["before"].rlike(r"\+[0-9]{1,3}[\x20.-]?$|(?i)\b(?:phone|tel|call|fax|mobile)[.:\x20]*$")
+    return F.when(~(not_ip & not_date & not_counted), False).when(named & length, True)
+
+
+LOOSE = {
+    "loose_email": Loose(
+        rf"(?i)(?<!{_LOCAL})(?:{_LOCAL}++\x20dot\x20)*+{_LOCAL}++(?:@|{_AT})[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)*+",
+        r"(?i)@|\bat\b",
+        _email_features,
+        lambda s: F.when(~_email_features(s)[0], False).when(F.contains(s["found"], F.lit("@")), True),
+    ),
+    "loose_phone": Loose(
+        r"(?<![0-9A-Za-z])(?:(?:\([0-9]{3}\)[\x20./-]{0,2}|[0-9]{3}[\x20./-]{1,2})[0-9]{3}[\x20./-][0-9]{4}"
+        r"|\(?[0-9]{2,5}(?:\)[\x20./-]{0,2}|[\x20./-]{1,2})[0-9]{2,8}(?:[\x20./-]{1,2}[0-9]{2,8}){0,4})(?![0-9A-Za-z])",
+        r"[0-9]{2}[\x20()./-]{1,3}[0-9]{2}",
+        _phone_features,
+        _known_phone,
+    ),
+    "loose_card": Loose(
+        rf"(?<![0-9A-Za-z])(?:[0-9]{{16,19}}|[0-9]{{4}}(?:{_GAP}[0-9]{{4}}){{3}}(?:{_GAP}[0-9]{{1,3}})?"
+        rf"|3[47][0-9]{{2}}{_GAP}[0-9]{{6}}{_GAP}[0-9]{{5}})(?![0-9A-Za-z])",
+        "[0-9]{4}",
+        _card_features,
+        lambda s: F.when(~_luhn(_digits(s["found"])), False).when(s["found"].rlike(rf"^{CARD}$"), True),
+    ),
+}
+# Weight of the assumption that a loose span needs all features of its kind, in spans of the table.
+ASSUMED = 20
+
+
 @dataclass
 class SecretTrees:
-    """Trees of two questions (feature numbers ``a`` and ``b``, four leaves) and the threshold on their sum."""
+    """Trees of two questions (feature numbers ``a`` and ``b``, four leaves) and the threshold on their sum.
+
+    ``loose`` has the trees of each kind of loosely spelled spans.
+    """
 
     trees: list[tuple[int, int, list[float]]]
     threshold: float
+    loose: dict[str, SecretTrees] = field(default_factory=dict)
 
     def score(self, bits: tuple[bool, ...]) -> float:
         return sum(leaf[2 * bits[a] + bits[b]] for a, b, leaf in self.trees)
 
-    def accepts(self, span: Column) -> Column:
+    def accepts(self, span: Column, judged: Callable[[Column], list[Column]] = features) -> Column:
         """Whether the sum of the leaves reaches the threshold."""
         if not self.trees:
             return F.lit(False)
-        bits = features(span)
+        bits = judged(span)
         leaves = [
             F.when(bits[a], F.when(bits[b], leaf[3]).otherwise(leaf[2])).otherwise(F.when(bits[b], leaf[1]).otherwise(leaf[0]))
             for a, b, leaf in self.merged()
@@ -151,12 +240,27 @@ def train_trees(docs: DataFrame) -> SecretTrees:
     threshold. Where one half holds no secret, all documents serve for both. Without proposals of
     both labels there is no tree, and nothing is accepted.
     """
-    half = F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")
-    found = docs.where(F.col("text").isNotNull()).select(half, F.explode(proposals(F.col("text"))).alias("span"))
-    span = F.col("span")
-    cells = found.select("half", known_secret(span).alias("secret"), F.array(*features(span)).alias("bits"))
-    cells = [(r["half"], r["secret"], tuple(r["bits"]), r["count"]) for r in cells.groupBy("half", "secret", "bits").count().collect()]
-    return _fit(cells)
+    text = F.col("text")
+
+    def judged(kind: str, proposed: Column, known: Callable[[Column], Column], bits: Callable[[Column], list[Column]]) -> Column:
+        return F.transform(proposed, lambda s: F.struct(F.lit(kind).alias("kind"), known(s).alias("right"), F.array(*bits(s)).alias("bits")))
+
+    found = [judged("secret", proposals(text), known_secret, features)]
+    found += [judged(kind, way.proposals(text), way.known, way.features) for kind, way in LOOSE.items()]
+    rows = docs.where(text.isNotNull()).select(F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"), F.inline(F.concat(*found)))
+    counts = rows.where(F.col("right").isNotNull()).groupBy("kind", "half", "right", "bits").count().collect()
+    cells = {kind: [(r["half"], r["right"], tuple(r["bits"]), r["count"]) for r in counts if r["kind"] == kind] for kind in ("secret", *LOOSE)}
+    trees = _fit(cells["secret"])
+    trees.loose = {kind: _fit(cells[kind] + _assumed(len(way.features(F.col("span"))))) for kind, way in LOOSE.items()}
+    for own in trees.loose.values():
+        own.threshold = max(own.threshold, 0.0)
+    return trees
+
+
+def _assumed(width: int) -> list[tuple[int, bool, tuple[bool, ...], int]]:
+    """Cells that say: a span with all features is right, one that lacks a feature is not."""
+    lacking = [tuple(i != j for i in range(width)) for j in range(width)]
+    return [(half, bits not in lacking, bits, ASSUMED) for half in (0, 1) for bits in [(True,) * width, *lacking]]
 
 
 def _fit(cells: list[tuple[int, bool, tuple[bool, ...], int]]) -> SecretTrees:
@@ -204,19 +308,29 @@ def find_personal_data(docs: DataFrame, trees: SecretTrees) -> DataFrame:
     """Spans in every whole text, one row per input row: ``doc_id`` and an array for each kind.
 
     ``email``, ``ip``, ``card`` and ``phone`` hold what the rules accept; ``secret`` holds what the trees add,
-    without spans that touch one of those or lie within a longer secret. A NULL text counts as empty.
+    without spans that touch one of those or lie within a longer secret. ``loose_email``, ``loose_phone`` and
+    ``loose_card`` hold other spellings that the trees accept and no rule touches. A NULL text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    secret = F.filter(proposals(text), trees.accepts)
-    found = docs.select("doc_id", *[c.alias(k) for k, c in base_spans(text).items()], secret.alias("proposed"))
+    secret = F.filter(proposals(text), lambda s: trees.accepts(s))
+    none = SecretTrees([], 0.0)
 
-    def alone(span: Column) -> Column:
+    def accepted(kind: str, way: Loose) -> Column:
+        return F.filter(way.proposals(text), lambda s: trees.loose.get(kind, none).accepts(s, way.features)).alias(kind)
+
+    loose = [accepted(kind, way) for kind, way in LOOSE.items()]
+    found = docs.select("doc_id", *[c.alias(k) for k, c in base_spans(text).items()], secret.alias("proposed"), *loose)
+
+    def touches(span: Column) -> Column:
         rules = F.concat("email", "ip", "card", "phone")
-        touches = F.exists(rules, lambda o: (o["start"] < span["stop"]) & (span["start"] < o["stop"]))
+        return F.exists(rules, lambda o: (o["start"] < span["stop"]) & (span["start"] < o["stop"]))
+
+    def alone(span: Column) -> Column:
         inside = F.exists("proposed", lambda o: (o["start"] <= span["start"]) & (span["stop"] <= o["stop"]) & (o["stop"] - o["start"] > span["stop"] - span["start"]))
-        return ~touches & ~inside
+        return ~touches(span) & ~inside
 
-    return found.select("doc_id", "email", "ip", "card", "phone", F.array_sort(F.filter("proposed", alone)).alias("secret"))
+    return found.select("doc_id", "email", "ip", "card", "phone", F.array_sort(F.filter("proposed", alone)).alias("secret"),
+                        *[F.filter(kind, lambda s: ~touches(s)).alias(kind) for kind in LOOSE])
 
 
 def span_list(*kinds: str) -> Column:

@@ -17,7 +17,7 @@ from paddock.llm.languages import identify_languages, train_languages
 from paddock.llm.line_quality import score_quality, train_field
 from paddock.llm.mixing import mix_to_targets
 from paddock.llm.near_copies import near_copy_groups
-from paddock.llm.personal_data import find_personal_data, span_list, train_trees
+from paddock.llm.personal_data import LOOSE, find_personal_data, span_list, train_trees
 from paddock.llm.samples import fold
 from paddock.llm.token_files import token_file_index
 from paddock.llm.top_products import top_products
@@ -91,7 +91,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id",
         *[F.size(k).cast("long").alias(f"n_{k}") for k in rules],
         F.sha2(span_list(*rules), 256).alias("base_sha256"),
-        span_list(*rules, "secret").alias("spans"),
+        span_list(*rules, "secret", *LOOSE).alias("spans"),
     )
 
 

@@ -154,5 +154,25 @@ def test_few_secrets_in_a_large_table_are_found(spark, secrets):
     assert sorted(r.doc_id for r in found.select("doc_id").collect()) == [7 + i * (300_000 // secrets) for i in range(secrets)]
 
 
+def test_loose_spellings_are_found(spark):
+    # Invented addresses and numbers.
+    right = {
+        "loose_email": ["name at host dot com", "jo.b [at] mail3.example [dot] org", "ann(at)host.net"],
+        "loose_phone": ["(017) 555-7713", "017-555-7713", "030 5550 1234"],
+        "loose_card": ["4111.1111.1111.1111", "4111 / 1111 / 1111 / 1111", "3782 822463 10005"],
+    }
+    wrong = ["look at page two", "look at example.com", "176.198.137.143", "2021-03-04 2021-03-05", "order 017-555-7713", "4111.1111.1111.1112", "12 345 678"]
+    known = ["+1 (918) 555-3922", "a.b@mail.example.com", "4111 1111 1111 1111", "5927243074273351", *wrong[:3]]
+    want = [(f"we saw {x} there", {k}) for k, own in right.items() for x in own] + [(f"we saw {x} there", set()) for x in wrong]
+    for more in (0, 200):
+        texts = [t for t, _ in want] + [f"word {i} and {known[i % len(known)]} then" for i in range(more)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.doc_id: r for r in pii.find_personal_data(docs, pii.train_trees(docs)).collect()}
+        for i, (text, kinds) in enumerate(want):
+            assert {k for k in right if got[i][k]} == kinds, text
+            assert all(s.found in text and f"saw {s.found} there" in text for k in kinds for s in got[i][k])
+        assert not any(got[i][k] for i in range(len(want), len(texts)) for k in right)
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokenizer_path("word_bpe_49k.json"))
