@@ -30,8 +30,8 @@ def csv_preamble_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def csv_inferred_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """Column names from each file's header and the types its values fit."""
-    return extracts.infer_column_types(extract_lines(spark, tables))
+    """Values of every record, with column names from each file's header and types its values fit."""
+    return extracts.inferred_values(extract_lines(spark, tables))
 
 
 def extract_header_check(spark: SparkSession, tables: str) -> DataFrame:

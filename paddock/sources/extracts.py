@@ -228,34 +228,43 @@ def load_extracts(manifest: DataFrame, lines: DataFrame, check_headers: bool = T
 
 # Type inference -----------------------------------------------------------------------
 
-_TYPE_TESTS = (
-    ("bigint", r"^-?[0-9]+$"),
-    ("double", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("timestamp", r"^[0-9]{4}-[0-9]{2}(-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)?$"),
-)
+# Candidate types, narrowest first.
+INFERRED_TYPES = ("bigint", "double", "date", "timestamp")
+# Casts also take spellings that are not written as their type, such as "1.5" for a whole
+# number, "1d" for a double or "2021" for a date.
+_WRITTEN_AS = {
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}(-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)?$",
+}
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Per file and header column, the narrowest type that fits every non-empty value.
+def _read_as(value: str, kind: str) -> Column:
+    """The text column ``value`` read as ``kind``, NULL where it is not one."""
+    return F.when(F.col(value).rlike(_WRITTEN_AS[kind]), F.col(value).try_cast(kind))
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    """One row per file, line and field: ``pos`` from 0 and the text ``value``."""
+    return data_lines(lines).select("file_id", "line_no", F.posexplode(field_values("line")).alias("pos", "value"))
+
+
+def infer_column_types(lines: DataFrame, head: DataFrame | None = None) -> DataFrame:
+    """Per file and header column, the narrowest type that every non-empty value can be read as.
 
     Candidates, narrowest first: bigint, double, date, timestamp, else string (a column
     with no values is string). Values are checked where the lines are stored and only
     one flag per type and column travels to the aggregation, so a large file costs
-    partial aggregates, not a gathered column.
+    partial aggregates, not a gathered column. Fields beyond the header have no column.
     """
-    head = stored_headers(lines).select("file_id", "names")
-    recs = data_lines(lines).select("file_id", field_values("line").alias("_fields"))
-    cells = recs.select("file_id", F.posexplode("_fields").alias("pos", "v"))
-    flags = [
-        F.bool_and(F.col("v").isNull() | F.col("v").rlike(pattern)).alias(name)
-        for name, pattern in _TYPE_TESTS
-    ]
-    stats = cells.groupBy("file_id", "pos").agg(F.count("v").alias("non_null_values"), *flags)
+    head = (stored_headers(lines) if head is None else head).select("file_id", "names")
+    flags = [F.bool_and(F.col("value").isNull() | _read_as("value", t).isNotNull()).alias(t) for t in INFERRED_TYPES]
+    stats = _cells(lines).groupBy("file_id", "pos").agg(F.count("value").alias("non_null_values"), *flags)
     kind = F.lit("string")
-    for name, _ in reversed(_TYPE_TESTS):
-        kind = F.when(F.col(name) & (F.col("non_null_values") > 0), F.lit(name)).otherwise(kind)
-    joined = join_small(stats, head, "file_id", "inner")
+    for t in reversed(INFERRED_TYPES):
+        kind = F.when(F.col(t) & (F.col("non_null_values") > 0), F.lit(t)).otherwise(kind)
+    joined = join_small(stats, head, "file_id", "inner").where(F.col("pos") < F.size("names"))
     return joined.select(
         "file_id",
         (F.col("pos") + 1).cast("int").alias("column_index"),
@@ -265,6 +274,21 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def inferred_values(lines: DataFrame) -> DataFrame:
+    """Every record's values, read with the type inferred for their file's column.
+
+    One row per file, line and header column. ``value`` is the text; the column named after
+    the inferred type, such as ``bigint_value``, has the typed value and the others are NULL.
+    A string is its text. Fields that a short line lacks have no row.
+    """
+    # Few rows, kept so that the size check and the join don't infer them again.
+    types = infer_column_types(lines, stored_headers(lines)).drop("non_null_values").checkpoint(eager=True)
+    cells = _cells(lines).withColumn("column_index", (F.col("pos") + 1).cast("int")).drop("pos")
+    typed = [F.when(F.col("inferred_type") == t, _read_as("value", t)).alias(f"{t}_value") for t in INFERRED_TYPES]
+    joined = join_small(cells, types, ["file_id", "column_index"], "inner")
+    return joined.select("file_id", "line_no", "column_index", "column_name", "inferred_type", "value", *typed)
+
+
 # Raw files ----------------------------------------------------------------------------
 
 def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> DataFrame:

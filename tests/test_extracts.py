@@ -126,3 +126,15 @@ def test_inferred_types(lines):
     assert got[(2, "Period")] == "string"
     assert got[(1, "Commodity")] == "string"
     assert re.fullmatch(r"bigint|double", got[(2, "Value ($)")])
+
+
+def test_values_are_read_with_inferred_types(spark):
+    text = ["title", "n,day,big,no day,rate,empty", "7,2021-02-28,99999999999999999999,2021-02-30,1.5,", "-8,2021-03-01,1,2021-02-28,2,,surplus", ",,,,"]
+    lines = spark.createDataFrame([(1, i, t) for i, t in enumerate(text, 1)], "file_id long, line_no long, line string")
+    got = {(r.line_no, r.column_name): r for r in extracts.inferred_values(lines).collect()}
+    assert len(got) == 6 + 6 + 5
+    assert [got[3, c].inferred_type for c in ("n", "day", "big", "no day", "rate", "empty")] == ["bigint", "date", "double", "string", "double", "string"]
+    assert [got[i, "n"].bigint_value for i in (3, 4, 5)] == [7, -8, None]
+    assert got[3, "day"].date_value.isoformat() == "2021-02-28"
+    assert (got[3, "big"].double_value, got[4, "rate"].double_value) == (1e20, 2.0)
+    assert (got[3, "no day"].value, got[3, "no day"].date_value) == ("2021-02-30", None)
