@@ -11,14 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.alignment import align_tokens, count_links
 from paddock.llm.byte_pairs import code_texts
 from paddock.llm.exact_copies import copy_groups
 from paddock.llm.languages import identify_languages, train_languages
 from paddock.llm.line_quality import score_quality, train_field
+from paddock.llm.merkle import merkle_manifest
 from paddock.llm.mixing import mix_to_targets
 from paddock.llm.near_copies import near_copy_groups
 from paddock.llm.personal_data import LOOSE, find_personal_data, span_list, train_trees
 from paddock.llm.samples import fold
+from paddock.llm.simhash import fingerprint_groups
 from paddock.llm.token_files import token_file_index
 from paddock.llm.top_products import top_products
 from paddock.sources.tables import read_table
@@ -98,3 +101,22 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Group of equal texts of every document and which one stays."""
     return copy_groups(read_table(spark, tables, "documents"))
+
+
+def close_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id that links between close fingerprints lead to."""
+    return fingerprint_groups(read_table(spark, tables, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document; one in five is checked after a change to its text."""
+    docs = read_table(spark, tables, "documents")
+    return merkle_manifest(docs, tampered=fold(F.col("doc_id"), 5) == 0)
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common those meetings are."""
+    docs = read_table(spark, tables, "documents")
+    aligned = align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
