@@ -57,20 +57,24 @@ class Vocabularies:
             for side in (self.a_bytes, self.b_bytes)
         )
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both sides; none where a side does not give back the text with a space before it."""
-        a = [self.a.encode_ordinary(f" {t}") if t else [] for t in texts]
+        none = np.empty(0, np.int64)
+        a = [self.a.encode_to_numpy(f" {t}") if t else none for t in texts]
         b = self.b.encode([t or "" for t in texts], num_threads=1)
         for i, t in enumerate(texts):
             whole = f" {t}".encode() if t else b""
-            if whole != b"".join(map(self.a_bytes.__getitem__, a[i])) or whole != b"".join(map(self.b_bytes.__getitem__, b[i])):
-                a[i], b[i] = [], []
+            # Side a has a token for every byte, so only its length can differ.
+            if self.a_sizes[a[i]].sum() == len(whole) and whole == b"".join(map(self.b_bytes.__getitem__, b[i])):
+                b[i] = np.array(b[i], np.int64)
+            else:
+                a[i] = b[i] = none
         return a, b
 
 
-def _flat(ids: list[list[int]], sizes: np.ndarray) -> pd.DataFrame:
+def _flat(ids: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
     """``doc``, ``id``, ``start`` and ``end`` of every token; bytes are numbered through all documents."""
-    token = np.concatenate([np.asarray(i, np.int64) for i in ids]) if ids else np.empty(0, np.int64)
+    token = np.concatenate(ids).astype(np.int64)
     end = np.cumsum(sizes[token])
     doc = np.repeat(np.arange(len(ids)), list(map(len, ids)))
     return pd.DataFrame({"doc": doc, "id": token, "start": end - sizes[token], "end": end, "place": np.arange(len(token))})
