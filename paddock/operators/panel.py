@@ -148,3 +148,45 @@ def series_forecast(
     weights = blend_weights(series.select(_year_ahead(cut - YEAR)))
     blend = sum((F.col(f"p{i}") * w for i, w in enumerate(weights)), F.lit(0.0))
     return series.select(*PARTS, _year_ahead(cut)).select(*PARTS, "month", "actual_value", blend.alias("forecast_value"))
+
+
+def series_history(labelled: DataFrame) -> DataFrame:
+    """Every state that each series month has been in, as rows were loaded.
+
+    A state holds from ``valid_from``, the load time of its last rows, until ``valid_to``, when further rows
+    came; the current state has none. Rows with ``valid_from`` at or before a time and a later or no
+    ``valid_to`` are the series as known then.
+    """
+    keys = [*PARTS, "month"]
+    loads = labelled.groupBy(*PARTS, F.trunc("period", "month").alias("month"), F.col("loaded_at").alias("valid_from")).agg(
+        F.sum("value").alias("total_value"), F.sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("num_transactions")
+    )
+    in_time = Window.partitionBy(*keys).orderBy("valid_from")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    return loads.select(
+        *keys, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), *[F.sum(c).over(so_far).alias(c) for c in CELL]
+    )
+
+
+def price_index(labelled: DataFrame, start: _dt.date = defaults.ANALYSIS_START) -> DataFrame:
+    """Fisher price index of each animal type, flow and month against the range's first year (100).
+
+    A label's price is its value over its quantity; rows without either take no part. Only labels
+    that are priced in the month and in the first year are compared, so shifts between labels
+    leave the index alone; it is NULL where there are none.
+    """
+    group = ["animal_type", "flow_type"]
+    priced = labelled.where("value > 0 and quantity > 0")
+    cells = priced.groupBy(*group, "label", F.trunc("period", "month").alias("month"))
+    cells = cells.agg(*[F.sum(c).cast("double").alias(c) for c in ("value", "quantity")])
+    base = F.col("month") < F.add_months(F.lit(start.replace(day=1)), YEAR)
+    # A label has one cell a month.
+    label = Window.partitionBy(*group, "label")
+    cells = cells.withColumns({f"base_{c}": F.sum(F.when(base, F.col(c))).over(label) for c in ("value", "quantity")})
+    known = F.col("base_quantity").isNotNull()
+    price, base_price = F.col("value") / F.col("quantity"), F.col("base_value") / F.col("base_quantity")
+    old_basket = F.sum(F.when(known, price * F.col("base_quantity"))) / F.sum("base_value")
+    new_basket = F.sum(F.when(known, F.col("value"))) / F.sum(base_price * F.col("quantity"))
+    return cells.groupBy(*group, "month").agg(
+        F.count("base_quantity").alias("labels"), (100 * F.sqrt(old_basket * new_basket)).alias("price_index")
+    )

@@ -18,6 +18,7 @@ from paddock.operators import geometry, inventory, quality
 from paddock.operators.joins import join_small
 from paddock.plans import tables as stored
 from paddock.sources import responses
+from paddock.sources.archives import ATTRIBUTES, decode_archives
 from paddock.sources.sinks import read_csv_text, write_csv
 from paddock.sources.tables import new_work_dir, read_table
 
@@ -48,8 +49,14 @@ def joined_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 # Responses and records ----------------------------------------------------------------
 
-def json_envelope_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per inventory record; fails when no response holds any record."""
+def json_envelope_scan(spark: SparkSession, tables: str, reports: str | None = None) -> DataFrame:
+    """One row per inventory record; fails when no response holds any record.
+
+    The responses without data are listed in ``<reports>/empty_responses``, in a new folder under the
+    checkpoint root by default, before the check, so the list is there when the job fails.
+    """
+    reports = reports or new_work_dir(spark, "inventory_reports")
+    _write_report(empty_responses(spark, tables), f"{reports}/empty_responses")
     return responses.require_records(records(spark, tables))
 
 
@@ -93,6 +100,11 @@ def inventory_clean(spark: SparkSession, tables: str) -> DataFrame:
     return clean_inventory(spark, tables)
 
 
+def archived_boundaries(spark: SparkSession, tables: str) -> DataFrame:
+    """County polygons and attributes of every stored boundary archive."""
+    return decode_archives(read_table(spark, tables, "boundary_archives"), (*ATTRIBUTES, "ALAND"))
+
+
 # Boundaries and the join --------------------------------------------------------------
 
 def project_columns(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,3 +21,13 @@ def trade_year_balance(spark: SparkSession, tables: str) -> DataFrame:
 def series_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecasts of the analysis range's last year beside what happened."""
     return panel.series_forecast(labelled_rows(spark, tables))
+
+
+def series_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every state that each trading series month has been in, to read past releases back."""
+    return panel.series_history(labelled_rows(spark, tables))
+
+
+def trade_price_index(spark: SparkSession, tables: str) -> DataFrame:
+    """How livestock prices moved each month, free of shifts between commodity labels."""
+    return panel.price_index(labelled_rows(spark, tables))

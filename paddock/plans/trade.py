@@ -9,6 +9,7 @@ map-side join against the broadcast lookup and, where they aggregate, one shuffl
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -259,7 +260,7 @@ def read_series_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SERIES_SCHEMA).parquet(path).select(*series.TRADE_SERIES_COLUMNS)
 
 
-def audit_cube(spark: SparkSession, tables: str) -> DataFrame:
+def audit_cube(rows: DataFrame, lookup_table: DataFrame) -> DataFrame:
     """Trade rows summed by everything the job's reports look at.
 
     One scan of the trade table and one map-side-combined aggregation give a table whose
@@ -267,7 +268,7 @@ def audit_cube(spark: SparkSession, tables: str) -> DataFrame:
     the number of rows. Every report of the job and the series table are then small
     aggregations of it.
     """
-    marked = lookup.lookup_label(trade_rows(spark, tables), commodity_lookup(spark, tables), matched=True)
+    marked = lookup.lookup_label(rows, lookup_table, matched=True)
     v, q = F.col("value"), F.col("quantity")
     # Labelled rows are reported by label, so their commodity text is not kept.
     commodity = F.when(F.col("label").isNull(), F.col("commodity")).alias("commodity")
@@ -284,6 +285,15 @@ def audit_cube(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def cleaned_cells(cube: DataFrame) -> DataFrame:
+    """Cells of the audit cube whose rows pass every cleaning step."""
+    return cube.where(
+        columns.in_date_range("period", defaults.ANALYSIS_START, defaults.ANALYSIS_END)
+        & F.col("state").isNotNull() & ~F.col("value_null") & F.col("animal_type").isNotNull()
+        & F.col("flow_type").isNotNull() & ~F.col("value_negative") & ~F.coalesce("quantity_negative", F.lit(False))
+    )
+
+
 def reports_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
     """The job's reports and series table, each a small aggregation of the audit cube."""
     n = F.col("n")
@@ -316,10 +326,7 @@ def reports_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(0)).alias("null_count"))
                             for c in null_flags])).alias("p")
     ).select("p.*")
-    cleaned = in_range.where(
-        F.col("state").isNotNull() & ~F.col("value_null") & F.col("animal_type").isNotNull()
-        & F.col("flow_type").isNotNull() & ~F.col("value_negative") & ~F.coalesce("quantity_negative", F.lit(False))
-    )
+    cleaned = cleaned_cells(cube)
     labelled = cleaned.where(F.col("label").isNotNull())
     table = (
         labelled.groupBy(*defaults.SERIES_KEYS)
@@ -340,6 +347,10 @@ def reports_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
         "counts_by_year": cleaned.groupBy(F.year("period").alias("year")).agg(F.sum(n).alias("row_count")).orderBy("year"),
         "counts_by_label": labelled.groupBy("label").agg(F.sum(n).alias("row_count")),
         "coverage_summary": series.coverage_summary(coverage),
+        "series_cardinality": table.agg(
+            F.count(F.lit(1)).alias("series_rows"), F.count_distinct("series_id").alias("distinct_series")
+        ),
+        "top_series": series.top_series(table.groupBy("series_id").agg(F.sum("total_value").alias("total_value"))),
         "series": table,
     }
 
@@ -353,27 +364,32 @@ def trade_series(spark: SparkSession, tables: str, output: str | None = None) ->
     written under ``_reports`` beside the partitioned series table.
     """
     output = output or new_work_dir(spark, "trade_series")
-    cube = audit_cube(spark, tables).persist()
+    cube = audit_cube(trade_rows(spark, tables), commodity_lookup(spark, tables)).persist()
     try:
-        outputs = reports_from_cube(cube)
-        table = outputs.pop("series")
-
-        def write_report(item: tuple[str, DataFrame]) -> None:
-            name, report = item
-            report.coalesce(1).write.mode("overwrite").parquet(f"{output}/_reports/{name}")
-
-        # The reports are small, independent jobs over the kept cube; submitting them
-        # together lets the scheduler run them side by side with the series write.
-        with ThreadPoolExecutor(max_workers=len(outputs) + 1) as pool:
-            done = [pool.submit(write_report, item) for item in outputs.items()]
-            done.append(pool.submit(write_series_table, table, f"{output}/series"))
-            for job in done:
-                job.result()
+        write_job_outputs(reports_from_cube(cube), output)
     finally:
         cube.unpersist()
     return read_series_table(spark, f"{output}/series")
 
 
+def write_job_outputs(outputs: dict[str, DataFrame], output: str) -> None:
+    """Write the series table under ``output`` and every report under its ``_reports``.
+
+    The reports are small, independent jobs over the kept cube; submitting them together
+    lets the scheduler run them side by side with the series write.
+    """
+    reports = {name: df for name, df in outputs.items() if name != "series"}
+
+    def write_report(name: str) -> None:
+        reports[name].coalesce(1).write.mode("overwrite").parquet(f"{output}/_reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(write_report, name) for name in reports]
+        done.append(pool.submit(write_series_table, outputs["series"], f"{output}/series"))
+        for job in done:
+            job.result()
+
+
 # Incremental updates ------------------------------------------------------------------
 
 
@@ -384,6 +400,12 @@ SERIES_SCHEMA = stored.flat_schema(
 )
 
 
+LOAD_SCHEMA = stored.flat_schema(
+    "year_month string, period date, state string, animal_type string, flow_type string, "
+    "label string, total_value bigint, total_quantity bigint, num_transactions bigint, load string"
+)
+
+
 def replace_series_rows(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Store series rows whose totals are final, replacing any stored row of the same key.
 
@@ -401,30 +423,32 @@ def replace_series_rows(spark: SparkSession, path: str, updates: DataFrame) -> N
     stored.overwrite_partitions(kept.select(*series.TRADE_SERIES_COLUMNS).unionByName(updates), path, "year_month")
 
 
-def upsert_series(spark: SparkSession, path: str, new_rows: DataFrame, lookup_table: DataFrame) -> None:
+def upsert_series(
+    spark: SparkSession, path: str, new_rows: DataFrame, lookup_table: DataFrame, load: str | None = None
+) -> None:
     """Merge newly loaded trade rows into a stored series table.
 
-    New rows are cleaned, labelled and aggregated; each affected series month gets the
-    stored sums plus the new ones, so keys stay unique. Only the months touched are
-    rewritten.
+    New rows are cleaned, labelled and summed. The sums of every load are kept under ``_loads`` in
+    the table's folder, and each series month that a load touches is added up from all of them, so
+    keys stay unique and only those months are rewritten. A ``load`` that has a name can be merged
+    again, also after a failure halfway, without counting twice; its rows must be the same each
+    time. Without a name, every call counts as a new load.
     """
     labelled = lookup.drop_unlabelled(cleaning.clean_trade_rows(new_rows), lookup_table)
-    delta = series.monthly_series(labelled)
-    if not stored.table_exists(spark, path):
-        write_series_table(series.with_price_and_id(delta), path)
-        return
-    if delta.isEmpty():
-        return
-    keys = list(defaults.SERIES_KEYS)
-    old = stored.touched_rows(spark, path, SERIES_SCHEMA, "year_month", delta).select(
-        *keys, *[F.col(c).alias(f"old_{c}") for c in ("total_value", "total_quantity", "num_transactions")]
-    )
-    both = old.join(delta.drop("year_month"), keys, "full_outer")
-    summed = both.select(
-        *keys,
-        *[
-            (F.coalesce(F.col(f"old_{c}"), F.lit(0)) + F.coalesce(F.col(c), F.lit(0))).alias(c)
-            for c in ("total_value", "total_quantity", "num_transactions")
-        ],
-    ).withColumn("year_month", F.date_format("period", "yyyy-MM"))
-    stored.overwrite_partitions(series.with_price_and_id(summed), path, "year_month")
+    loads = f"{path}/_loads"
+    if not stored.table_exists(spark, loads) and stored.table_exists(spark, path):
+        # What the table held before its first merge counts as a load of its own.
+        _write_load(read_series_table(spark, path), loads, "stored table")
+    load = load or uuid.uuid4().hex
+    _write_load(series.monthly_series(labelled), loads, load)
+    sums = spark.read.schema(LOAD_SCHEMA).parquet(loads)
+    touched = sums.where(F.col("load") == load).select("year_month").distinct()
+    merged = sums.join(touched, "year_month", "left_semi").groupBy("year_month", *defaults.SERIES_KEYS)
+    merged = merged.agg(*[F.sum(c).alias(c) for c in ("total_value", "total_quantity", "num_transactions")])
+    stored.overwrite_partitions(series.with_price_and_id(merged), path, "year_month")
+
+
+def _write_load(sums: DataFrame, loads: str, name: str) -> None:
+    """Keep the series sums of one load, replacing those of an earlier attempt."""
+    rows = sums.select(*series.SERIES_COLUMNS).withColumn("load", F.lit(name))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(loads)

@@ -95,7 +95,10 @@ def read_shp(data: bytes) -> list[list[list[np.ndarray]] | None]:
 
 
 def read_dbf(data: bytes, encoding: str = "utf-8") -> pd.DataFrame:
-    """Attributes of a dBase III table as text columns (NULL for blank values)."""
+    """Attributes of a dBase III table as text columns (NULL for blank values).
+
+    Rows flagged as deleted are left out; the index tells the place of the others.
+    """
     n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields = []
     pos = 32
@@ -104,7 +107,7 @@ def read_dbf(data: bytes, encoding: str = "utf-8") -> pd.DataFrame:
         name = raw[:11].split(b"\x00")[0].decode("ascii")
         fields.append((name, chr(raw[11]), raw[16]))
         pos += 32
-    rows = []
+    rows, places = [], []
     for i in range(n_records):
         rec = data[header_len + i * record_len:header_len + (i + 1) * record_len]
         if rec[:1] == b"*":
@@ -117,7 +120,8 @@ def read_dbf(data: bytes, encoding: str = "utf-8") -> pd.DataFrame:
             text = text.strip() if kind in "NFD" else text.rstrip(" ")
             row.append(text if text != "" else None)
         rows.append(row)
-    return pd.DataFrame(rows, columns=[f[0] for f in fields], dtype=object)
+        places.append(i)
+    return pd.DataFrame(rows, index=places, columns=[f[0] for f in fields], dtype=object)
 
 
 def _as_rows(geometry: list[list[np.ndarray]] | None):
@@ -135,23 +139,32 @@ def decode_archive(path: str, content: bytes, attributes: Sequence[str]) -> pd.D
             raise ValueError(f"{path}: archive lacks a .shp or .dbf member")
         encoding = zf.read(cpg).decode("ascii").strip() if cpg else "utf-8"
         shapes = read_shp(zf.read(shp))
-        table = read_dbf(zf.read(dbf), encoding)
-    if len(table) != len(shapes):
-        raise ValueError(f"{path}: {len(shapes)} shapes but {len(table)} attribute rows")
-    out = pd.DataFrame({"source": path, "record_no": np.arange(1, len(shapes) + 1, dtype="int32")})
+        attribute_rows = zf.read(dbf)
+    n_records, table = struct.unpack("<I", attribute_rows[4:8])[0], read_dbf(attribute_rows, encoding)
+    if n_records != len(shapes):
+        raise ValueError(f"{path}: {len(shapes)} shapes but {n_records} attribute rows")
+    out = pd.DataFrame({"source": path, "record_no": table.index.to_numpy("int32") + 1}, index=table.index)
     for a in attributes:
         out[a.lower()] = table[a] if a in table.columns else None
-    out["geometry"] = [_as_rows(g) for g in shapes]
+    out["geometry"] = [_as_rows(shapes[i]) for i in table.index]
     return out
 
 
-def read_boundary_archives(
-    spark: SparkSession, path: str, attributes: Sequence[str] = ("GEOID", "STATEFP", "COUNTYFP", "NAME")
-) -> DataFrame:
-    """Boundary rows from every ``*.zip`` archive under ``path``.
+ATTRIBUTES = ("GEOID", "STATEFP", "COUNTYFP", "NAME")
+
+
+def read_boundary_archives(spark: SparkSession, path: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Boundary rows from every ``*.zip`` archive under ``path``, as ``decode_archives`` gives them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(path)
+    return decode_archives(files.withColumnRenamed("path", "file_name"), attributes)
+
 
-    Columns: ``source`` (archive path), ``record_no`` (1-based), the attributes in
-    lower case as text, and ``geometry`` as parts, rings and vertices.
+def decode_archives(archives: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Boundary rows of zipped archives held as rows of ``file_name`` and ``content``.
+
+    Columns: ``source`` (file name), ``record_no`` (1-based), the attributes in
+    lower case as text, and ``geometry`` as parts, rings and vertices. Records whose
+    attributes are flagged as deleted have no row; records without a shape have no geometry.
     """
     fields = [T.StructField("source", T.StringType()), T.StructField("record_no", T.IntegerType())]
     fields += [T.StructField(a.lower(), T.StringType()) for a in attributes]
@@ -161,13 +174,12 @@ def read_boundary_archives(
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path_, content in zip(batch["path"], batch["content"]):
+            for path_, content in zip(batch["file_name"], batch["content"]):
                 yield decode_archive(path_, bytes(content), attrs)
 
     # Ship this module's decoder by value, so executors need not have the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInPandas(decode, schema)
+    return archives.select("file_name", "content").mapInPandas(decode, schema)
 
 
 def _geometry_type() -> T.DataType:

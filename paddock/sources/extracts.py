@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from paddock import defaults
 from paddock.functions.columns import parse_period, parse_whole_number
 from paddock.operators.joins import join_small
-from paddock.sources.tables import checkpoint_root
+from paddock.sources.tables import checkpoint_root, stored
 
 # One CSV field, matched where a field can start (line start or just after a comma): a
 # quoted field with doubled inner quotes, a quoted field left open to the end of the
@@ -291,17 +291,23 @@ def inferred_values(lines: DataFrame) -> DataFrame:
 
 # Raw files ----------------------------------------------------------------------------
 
+# Last part of a path, or the name in a folder that Spark wrote for one file name.
+FILE_NAME = r"/(?:file_name=)?([^/]+?)(?:/part-[^/]*)?$"
+
+
 def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> DataFrame:
     """Numbered lines of every text file under ``path``, as the lines table.
 
-    Files are read in parallel and may be split across tasks. Within a split, rows keep
+    Files are read in parallel and may be split across tasks. They are scanned once, into a
+    stored table, so that every later step sees the same splits. Within a split, rows keep
     file order and ``monotonically_increasing_id`` numbers them consecutively; a small
     per-split count gives each split's first line number, joined back by size-checked
     broadcast. No file is gathered into one task.
 
     With a ``manifest`` (``file_id``, ``file_name``), files are matched by base name
     and get their ``file_id``; files not in it are dropped. Without one, ``file_id``
-    is NULL and ``file_path`` names the file. Spark's text reader drops a byte-order
+    is NULL and ``file_path`` names the file. A file may also be a folder ``file_name=<name>``
+    that Spark wrote for it. Spark's text reader drops a byte-order
     mark at the start of a file, which only touches the discarded title line.
     """
     raw = spark.read.format("text").load(path).select(
@@ -310,6 +316,7 @@ def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> Data
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_id"),
     )
+    raw = stored(raw, "text-lines")
     blocks = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")
     )
@@ -326,5 +333,5 @@ def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> Data
     if manifest is None:
         return numbered.select(F.lit(None).cast("bigint").alias("file_id"), "file_path", "line_no", "line")
     names = manifest.select("file_id", F.col("file_name").alias("_name"))
-    named = numbered.withColumn("_name", F.regexp_extract("file_path", r"([^/]+)$", 1))
+    named = numbered.withColumn("_name", F.regexp_extract("file_path", FILE_NAME, 1))
     return join_small(named, names, "_name", "inner").select("file_id", "file_path", "line_no", "line")

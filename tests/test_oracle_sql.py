@@ -55,12 +55,13 @@ def test_job_reports_equal_the_separate_queries(spark):
     from tests.helpers import spark_rows
 
     folder = data_dir("odd")
-    outputs = trade.reports_from_cube(trade.audit_cube(spark, folder))
+    outputs = trade.reports_from_cube(trade.audit_cube(trade.trade_rows(spark, folder), trade.commodity_lookup(spark, folder)))
     separate = {
         "date_range_summary": trade.date_range_summary, "null_profile": trade.null_profile,
         "unmapped_keys": trade.unmapped_keys, "excluded_keys": trade.excluded_keys,
         "counts_by_year": trade.counts_by_year, "counts_by_label": trade.counts_by_label,
         "coverage_summary": trade.coverage_summary, "series": trade.trade_series_table,
+        "series_cardinality": trade.series_cardinality, "top_series": trade.top_series,
     }
     for name, fn in separate.items():
         assert spark_rows(outputs[name]) == spark_rows(fn(spark, folder)), name
