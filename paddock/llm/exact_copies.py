@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.storage import stored
+from paddock.llm.row_filter import split_rows
+from paddock.llm.storage import stored, temporary_tables
 
 # Counters for each digest, and the most counters of a filter (one byte each while it is built).
 COUNTERS_PER_ROW = 16
@@ -137,15 +138,16 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``docs`` without those whose text has an equal one with a larger ``key``.
 
-    Every column stays as it is. Rows with equal text and equal key leave one row.
+    Every column stays as it is. Rows with equal text and equal key leave one row; NULL texts equal
+    empty ones. Rows without a copy pass straight through, whatever their number: only those that
+    a filter of the copies' keys lets through shuffle, and a group's rows reduce to one in each
+    task before they do.
     """
-    groups = copy_groups(docs, key, text)
-    losers = groups.where(~F.col("kept"))
-    # Only groups with copies are looked at again; their rows reduce to one before they shuffle.
-    shas = stored(losers.select("text_sha256").distinct(), "repeated-texts")
+    with temporary_tables(docs.sparkSession):
+        copied = copy_groups(docs, key, text).where("group_size > 1").select(F.xxhash64("doc_id").alias("key"))
+        copied = stored(copied, "copied-documents", lasting=True)
+    several, alone = split_rows(docs, F.xxhash64(key), copied)
     ascii_lower = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.sha2(ascii_lower, 256).alias("text_sha256"))
-    named = named.join(shas.withColumn("repeated", F.lit(True)), "text_sha256", "left")
-    alone = named.where("repeated is null").select("row.*")
-    several = named.where("repeated").groupBy("text_sha256").agg(F.max_by("row", F.struct(f"row.{key}")).alias("row")).select("row.*")
-    return alone.unionByName(several)
+    rows = several.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.sha2(ascii_lower, 256).alias("sha"))
+    kept = rows.groupBy("sha").agg(F.max_by("row", F.struct(f"row.{key}")).alias("row"))
+    return alone.unionByName(kept.select("row.*"))

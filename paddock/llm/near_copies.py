@@ -5,7 +5,7 @@ Poisson processes over steps of weight that double in length; a point of a proce
 a text if it lies below the shingle's weight there. The earliest points are the signature: two
 texts agree in a place with the probability of their weighted Jaccard similarity. Texts that
 agree in a whole band of places become candidates, and each candidate pair is compared on the
-full bags.
+full bags. Bags are as large as the texts, so only those of candidates are built again and stored.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.storage import stored
-from paddock.operators.joins import join_small
+from paddock.llm.row_filter import split_rows
+from paddock.llm.storage import stored, temporary_tables
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -122,31 +122,61 @@ def band_keys(sign: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def text_words(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
+
+
 def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``text_hash``, ``words`` (digest of the words in a row), ``bands`` (keys) and ``bag`` (marks) of every text."""
+    """``doc_id``, ``text_hash``, ``words`` (digest of the words in a row) and ``bands`` (keys) of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 part = batch.slice(at, 250)
-                words = [_WORD.findall((t or "").lower()) for t in part.column(2).to_pylist()]
-                bags = [shingles(w, hashes) for w in words]
-                keys = band_keys(signatures(bags))
+                words = [text_words(t) for t in part.column(2).to_pylist()]
+                keys = band_keys(signatures([shingles(w, hashes) for w in words]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         part.column(1),
                         pa.array([hashlib.blake2b(" ".join(w).encode(), digest_size=16).digest() for w in words], pa.binary()),
                         pa.array([k if w else [] for k, w in zip(keys.tolist(), words)], pa.list_(pa.int64())),
-                        pa.array([bag_as_set(*b).tobytes() for b in bags], pa.binary()),
                     ],
-                    names=["doc_id", "text_hash", "words", "bands", "bag"],
+                    names=["doc_id", "text_hash", "words", "bands"],
                 )
 
-    kind = docs.schema[key].dataType.simpleString()
-    narrow = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    return narrow.mapInArrow(run, f"doc_id {kind}, text_hash long, words binary, bands array<long>, bag binary")
+    return _named_texts(docs, key, text).mapInArrow(run, f"doc_id {_kind(docs, key)}, text_hash long, words binary, bands array<long>")
+
+
+def _named_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+
+
+def _kind(docs: DataFrame, key: str) -> str:
+    return docs.schema[key].dataType.simpleString()
+
+
+def candidate_bags(docs: DataFrame, compared: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``node`` and ``bag`` (marks) of the texts that ``compared`` names by ``doc_id`` and ``text_hash``.
+
+    Texts that it does not name are passed over where they lie.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
+                bags = [bag_as_set(*shingles(text_words(t), hashes)).tobytes() for t in part.column(2).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(bags, pa.binary())], names=["doc_id", "text_hash", "bag"])
+
+    keys = stored(compared.select(F.xxhash64("doc_id", "text_hash").alias("key")), "compared-keys")
+    texts, _ = split_rows(_named_texts(docs, key, text), F.xxhash64("doc_id", "text_hash"), keys)
+    bags = texts.mapInArrow(run, f"doc_id {_kind(docs, key)}, text_hash long, bag binary")
+    same = bags["doc_id"].eqNullSafe(compared["doc_id"]) & (bags["text_hash"] == compared["text_hash"])
+    # Repeated rows have the same bag.
+    return bags.join(compared, same).groupBy("node").agg(F.first("bag").alias("bag"))
 
 
 def bucket_members(keys: DataFrame) -> DataFrame:
@@ -258,7 +288,16 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     smallest key. Texts without a word (NULL, empty, punctuation) are copies of each other. A NULL
     key is smaller than any other. An empty table gives an empty result.
     """
-    rows = stored(sketches(docs, key, text).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    rows = stored(sketches(docs, key, text).withColumn("row", F.monotonically_increasing_id()), "sketches", lasting=True)
+    with temporary_tables(docs.sparkSession):
+        groups = stored(text_groups(docs, rows, key, text), "text-groups", lasting=True)
+    return rows.select("doc_id", "text_hash", "row", "words").join(groups, "words").select(
+        "doc_id", "text_hash", F.col("root.doc_id").alias("group_id"), (F.col("row") == F.col("root.row")).alias("kept")
+    )
+
+
+def text_groups(docs: DataFrame, rows: DataFrame, key: str, text: str) -> DataFrame:
+    """Group (``root``) of every distinct text (``words``) of the sketches ``rows``."""
     node = F.struct("doc_id", "row")
     texts = stored(rows.groupBy("words").agg(F.min(node).alias("node")), "distinct-texts")
     own = texts.select(F.col("node.row").alias("row"), "node")
@@ -266,32 +305,29 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     members = bucket_members(keys)
     pairs = stored(candidate_pairs(members), "candidate-pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().select(F.col("node.row").alias("row"), "node")
-    # Most texts have no candidate; while those with one are few, the bags of the others stay where they are.
-    bags = join_small(rows.select("row", "bag"), stored(compared, "compared-texts"), "row")
-    bags = stored(bags.select("node", "bag"), "compared-bags")
+    compared = stored(rows.select("row", "doc_id", "text_hash").join(compared, "row").drop("row"), "compared-texts")
+    bags = stored(candidate_bags(docs, compared, key, text), "compared-bags")
     links = stored(similar_pairs(pairs, bags), "similar-pairs")
     roots = connected_components(links)
     # Every node of a large bucket has met a centre, so its bag is among those at hand.
     further = stored(links_between_groups(members, roots, bags), "further-links")
     if not further.isEmpty():
         roots = connected_components(links.unionByName(further))
-    groups = stored(texts.join(roots, "node", "left").select("words", F.coalesce("root", "node").alias("root")), "text-groups")
-    return rows.select("doc_id", "text_hash", "row", "words").join(groups, "words").select(
-        "doc_id", "text_hash", F.col("root.doc_id").alias("group_id"), (F.col("row") == F.col("root.row")).alias("kept")
-    )
+    return texts.join(roots, "node", "left").select("words", F.coalesce("root", "node").alias("root"))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``docs``, with all columns, one of each group of near copies.
 
-    Rows that agree in key and text are one document and leave one row.
+    Rows that agree in key and text are one document and leave one row. Documents of which no row
+    has to go stay where they are.
     """
-    found = near_copy_groups(docs, key, text).groupBy(F.xxhash64("doc_id", "text_hash").alias("__row"))
-    found = found.agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("kept")
-    found = stored(found.select("__row", "n"), "kept-documents")
-    named = docs.withColumn("__row", F.xxhash64(F.col(key), F.xxhash64(text)))
-    stay = named.join(found.where("n = 1"), "__row", "left_semi")
-    repeated = found.where("n > 1")
-    if not repeated.isEmpty():
-        stay = stay.unionByName(named.join(repeated, "__row", "left_semi").dropDuplicates(["__row"]))
-    return stay.drop("__row")
+    found = near_copy_groups(docs, key, text).groupBy("doc_id", "text_hash")
+    found = found.agg(F.bool_or("kept").alias("__kept"), F.count(F.lit(1)).alias("n")).where("n > 1 or not __kept")
+    found = found.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__own"), "__kept")
+    found = stored(found, "dropped-documents")
+    named = docs.withColumn("__hash", F.xxhash64(text))
+    some, others = split_rows(named, F.xxhash64(key, "__hash"), found.select(F.xxhash64("__id", "__own").alias("key")))
+    some = some.join(found, F.col(key).eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__own")), "left")
+    once = some.where("__kept").dropDuplicates([key, "__hash"])
+    return others.unionByName(some.where("__kept is null").unionByName(once).select(*others.columns)).drop("__hash")

@@ -1,7 +1,7 @@
 """Token ids of whole texts as flat binary files with document offsets.
 
 Documents are dealt into ranges of their id. Each task writes the ids of its range as one flat
-file of little-endian unsigned 32-bit integers, and beside it the documents' end offsets and
+file of little-endian unsigned integers, 16 bits wide if all ids of the vocabulary fit, else 32, and beside it the documents' end offsets and
 ids as 64-bit integers. A prefix sum over the files' token counts gives the position of each
 file in the whole corpus, so nothing but a small manifest has to know more than its own part.
 """
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from paddock.llm.storage import stored
 from paddock.sources.tables import new_work_dir
 
-# Pieces a task remembers before it starts afresh; about 120 MB.
-MEMO_PIECES = 500_000
+# Bytes of the pieces that a task remembers before it starts afresh, with what each takes besides its text.
+MEMO_BYTES = 120_000_000
+PIECE_BYTES = 180
 NULL_ID = np.iinfo(np.int64).min
 # A space between two characters that are no white space always begins a word of the vocabulary.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -38,6 +39,11 @@ def split_pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+def id_type(vocabulary: int) -> np.dtype:
+    """Narrowest unsigned type that holds all ids of a vocabulary of that size."""
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
+
 class PieceEncoder:
     """Encodes texts with the tokenizers library, once for each piece between spaces.
 
@@ -52,19 +58,24 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.code = id_type(self.tokenizer.get_vocab_size()).char
         self.memo: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text as little-endian unsigned integers of the vocabulary's ``id_type``."""
         whole = [any(s in t for s in self.special) for t in texts]
         pieces = [[t] if w else split_pieces(t) for t, w in zip(texts, whole)]
-        if len(self.memo) > MEMO_PIECES:
+        if self.held > MEMO_BYTES:
             self.memo.clear()
+            self.held = 0
         new = list(set().union(*pieces).difference(self.memo))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for piece, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.memo[piece] = pack(f"<{len(got.ids)}I", *got.ids)
+                ids = got.ids
+                self.memo[piece] = pack(f"<{len(ids)}{self.code}", *ids)
+                self.held += PIECE_BYTES + 2 * len(piece)
         return [b"".join(map(self.memo.__getitem__, p)) for p in pieces]
 
 
@@ -75,15 +86,14 @@ def write_token_files(
 
     Documents lie in ascending order of ``key`` (a long; NULL first), equal keys in order of a
     hash of their text. A NULL text counts as empty, so it has the end id alone. Returns the
-    manifest, one row per file: ``file``, ``n_docs``, ``n_tokens`` and ``base``, the number of ids in
-    all files before it. A file set is named by the task attempt that wrote it, and only sets
+    manifest, one row per file: ``file``, ``width`` (bytes of an id), ``n_docs``, ``n_tokens`` and ``base``,
+    the number of ids in all files before it. A file set is named by the task attempt that wrote it, and only sets
     of attempts that ended well are in the manifest, so repeated tasks do no harm. ``folder`` is a
     URI or path that all executors reach.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as f:
         spec = spark.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, name, docs_in, ids_in, first = None, uuid.uuid4().hex, 0, 0, None
@@ -92,12 +102,14 @@ def write_token_files(
         for batch in batches:
             if encoder is None:
                 encoder = PieceEncoder(spec.value)
+                width = np.dtype(encoder.code).itemsize
+                end = np.array([end_id], encoder.code).tobytes()
                 streams = [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("ids", "ends", "docs")]
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 coded = [c + end for c in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
                 keys = np.array([NULL_ID if k is None else k for k in part.column(0).to_pylist()], "<i8")
-                ends = ids_in + np.cumsum([len(c) // 4 for c in coded])
+                ends = ids_in + np.cumsum([len(c) // width for c in coded])
                 first = int(keys[0]) if first is None else first
                 docs_in, ids_in = docs_in + len(coded), int(ends[-1])
                 for stream, data in zip(streams, (b"".join(coded), ends.astype("<i8").tobytes(), keys.tobytes())):
@@ -105,14 +117,14 @@ def write_token_files(
         for stream in streams:
             stream.close()
         if docs_in:
-            yield pa.RecordBatch.from_pydict({"part": [part_number()], "file": [name], "n_docs": [docs_in], "n_tokens": [ids_in]})
+            yield pa.RecordBatch.from_pydict({"part": [part_number()], "file": [name], "width": [width], "n_docs": [docs_in], "n_tokens": [ids_in]})
 
     store, root = file_store(folder)
     store.create_dir(root, recursive=True)
     order = [F.col("k"), F.xxhash64("t")]
     rows = docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"))
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = stored(placed.mapInArrow(write, "part long, file string, n_docs long, n_tokens long"), "token-manifest")
+    files = stored(placed.mapInArrow(write, "part long, file string, width long, n_docs long, n_tokens long"), "token-manifest")
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     return files.withColumn("base", F.coalesce(before, F.lit(0)))
 
@@ -132,7 +144,7 @@ def file_store(folder: str) -> tuple[fs.FileSystem, str]:
 
 def read_token_files(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
     """Read the documents of a file set back: ``doc_id``, ``start`` (ids of all documents before
-    it), ``n_tokens`` and ``ids_crc32`` (checksum of its ids as they lie in the file).
+    it), ``n_tokens`` and ``ids_crc32`` (checksum of its ids as 32-bit integers).
 
     Local and mounted files are memory-mapped; other stores are read a file at a time.
     """
@@ -142,7 +154,7 @@ def read_token_files(spark: SparkSession, manifest: DataFrame, folder: str) -> D
         for batch in batches:
             for row in batch.to_pylist():
                 ids, ends, keys = (_opened(store, f"{root}/{row['file']}.{kind}") for kind in ("ids", "ends", "docs"))
-                ends, keys = np.frombuffer(ends, "<i8"), np.frombuffer(keys, "<i8")
+                ends, keys, ids = np.frombuffer(ends, "<i8"), np.frombuffer(keys, "<i8"), np.frombuffer(ids, f"<u{row['width']}")
                 for at in range(0, len(keys), 10_000):
                     stop = ends[at : at + 10_000]
                     start = np.r_[ends[at - 1] if at else 0, stop[:-1]]
@@ -152,13 +164,13 @@ def read_token_files(spark: SparkSession, manifest: DataFrame, folder: str) -> D
                             pa.array(own, mask=own == NULL_ID),
                             pa.array(start + row["base"]),
                             pa.array(stop - start),
-                            pa.array([zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(start.tolist(), stop.tolist())], pa.int64()),
+                            pa.array([zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(start.tolist(), stop.tolist())], pa.int64()),
                         ],
                         names=["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
 
     # One file a task: its size is that of a shuffle partition of documents.
-    files = manifest.select("file", "base").repartition(F.col("file"))
+    files = manifest.select("file", "width", "base").repartition(F.col("file"))
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
