@@ -3,17 +3,19 @@
 A document belongs to every domain with a probability, which a classifier trained on a labelled
 table reads from its words. Projected gradient steps then find rates, none below zero, under
 which the expected tokens of each domain match the targets. All work on rows is done by Spark
-expressions; the steps run on one row for each distinct membership, whatever the corpus size.
+expressions, within the row; the steps run on one row for each distinct membership, whatever the corpus size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import let
 from paddock.llm.samples import labelled_sample
 from paddock.llm.storage import stored
 
@@ -24,24 +26,39 @@ DOMAIN_WORDS = 200
 MIN_DOCS = 5
 # Memberships are rounded to this many decimals, so that equal ones can be added up.
 DECIMALS = 2
-STEPS = 40
-# Largest error of a domain's share at which the steps end.
-CLOSE = 1e-5
-# Stands for the prior odds; every document has it once.
-PRIOR = ""
+# Largest error of a domain's share at which the steps end, and trials where no rates come so close.
+CLOSE = 1e-4
+TRIALS = 40
+# Keeps steps finite where documents cannot tell domains apart or targets are out of reach.
+RIDGE = 1e-6
 
 
 def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
 
 
-def word_evidence(sample: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Log-likelihood ratios ``w0``, ``w1``, … of each known ``word`` against the corpus, one for each
-    domain, and the domains' names, from rows of ``text`` and ``label``."""
+def _numbers(values: list[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return _total(F.zip_with(a, b, lambda x, y: x * y))
+
+
+def word_evidence(sample: DataFrame) -> tuple[dict[str, list[float]], dict[str, float]]:
+    """Log-likelihood ratios of each telling word against the corpus, one for each domain, and the
+    domains with the logarithm of their share, from rows of ``text`` and ``label``.
+
+    No more than DOMAIN_WORDS words for each domain reach the driver.
+    """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     names = sorted(sizes)
     total = sum(sizes.values())
-    seen = sample.select("label", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).where(F.col("word") != PRIOR)
+    seen = sample.select("label", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).where("word <> ''")
     each = [F.count(F.when(F.col("label") == n, 1)) for n in names]
     counts = seen.groupBy("word").agg(F.count(F.lit(1)).alias("n"), *[c.alias(f"n{i}") for i, c in enumerate(each)])
     weights = [
@@ -52,73 +69,104 @@ def word_evidence(sample: DataFrame) -> tuple[DataFrame, list[str]]:
     telling = F.posexplode(F.array(*[F.col(f"n{i}") * F.col(f"w{i}") for i in range(len(names))])).alias("domain", "telling")
     known = known.select("word", *[f"w{i}" for i in range(len(names))], telling)
     best = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("telling"), "word"))
-    known = known.withColumn("place", best).where(F.col("place") <= DOMAIN_WORDS).dropDuplicates(["word"]).drop("domain", "telling", "place")
-    prior = known.sparkSession.range(1).select(F.lit(PRIOR).alias("word"), *[F.lit(math.log(sizes[n] / total)).alias(f"w{i}") for i, n in enumerate(names)])
-    return known.unionByName(prior), names
-
-
-def memberships(docs: DataFrame, evidence: DataFrame, domains: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_tokens`` (words) and ``m0``, ``m1``, …: the probability of each domain."""
-    # What the rows keep is computed before the words are dealt out, once for each document.
-    texts = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.monotonically_increasing_id().alias("row"),
-        F.filter(_words(F.col("text")), lambda w: w != "").alias("words"),
-    ).withColumn("n_tokens", F.size("words").cast("long"))
-    word = F.explode(F.array_append(F.array_distinct("words"), F.lit(PRIOR))).alias("word")
-    rows = texts.select("row", "doc_id", "text_hash", "n_tokens", word)
-    sums = rows.join(F.broadcast(evidence), "word").groupBy("row", "doc_id", "text_hash", "n_tokens")
-    sums = sums.agg(*[F.sum(f"w{i}").alias(f"s{i}") for i in range(domains)])
-    top = F.array_max(F.array(*[F.col(f"s{i}") for i in range(domains)]))
-    sums = sums.withColumns({f"e{i}": F.exp(F.col(f"s{i}") - top) for i in range(domains)})
-    total = sum((F.col(f"e{i}") for i in range(domains)), F.lit(0.0))
-    return sums.select("doc_id", "text_hash", "n_tokens", *[F.round(F.col(f"e{i}") / total, DECIMALS).alias(f"m{i}") for i in range(domains)])
-
-
-def _rate(steps: list[list[float]]) -> Column:
-    """Rate of a row of memberships after ``steps``, each a gradient by domain; it never falls below zero."""
-    if not steps:
-        return F.lit(1.0)
-
-    def step(rate: Column, slope: Column) -> Column:
-        fall = sum((F.col(f"m{i}") * slope[i] for i in range(len(steps[0]))), F.lit(0.0))
-        return F.greatest(F.lit(0.0), rate - fall)
-
-    return F.aggregate(F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]), F.lit(1.0), step)
-
-
-def fit_steps(cells: DataFrame, targets: list[float]) -> list[list[float]]:
-    """Projected gradient steps on the squared error of the domains' expected tokens.
-
-    ``cells`` has ``m0``, ``m1``, … and ``tokens``. Every step is a Spark aggregation; the driver sees
-    one number for each domain. The gradient is scaled by how much the domains overlap, so that
-    a few steps suffice.
-    """
-    k = range(len(targets))
+    known = known.withColumn("place", best).where(F.col("place") <= DOMAIN_WORDS).drop("domain", "telling", "place").distinct()
+    words = {r["word"]: list(r)[1:] for r in known.orderBy("word").collect()}
+    return words, {n: math.log(sizes[n] / total) for n in names}
+
+
+def memberships(text: Column, words: dict[str, list[float]], domains: dict[str, float]) -> Column:
+    """Number of words of ``text`` (``n_tokens``) and the probability of each domain (``m``), as a struct."""
+    prior = _numbers(list(domains.values()))
+    if words:
+        known = F.array(*[F.lit(w) for w in words])
+        weights = F.map_from_arrays(known, F.array(*[_numbers(w) for w in words.values()]))
+
+    def add(sums: Column, word: Column) -> Column:
+        return F.zip_with(sums, F.element_at(weights, word), lambda a, b: a + b)
+
+    def scale(sums: Column) -> Column:
+        odds = let(F.array_max(sums), lambda top: F.transform(sums, lambda s: F.exp(s - top)))
+        return let(odds, lambda e: let(_total(e), lambda total: F.transform(e, lambda x: F.round(x / total, DECIMALS))))
+
+    def read(found: Column) -> Column:
+        # Only the few words of the text that are known are looked up.
+        sums = F.aggregate(F.array_intersect(found, known), prior, add) if words else prior
+        empty = F.array_contains(found, "").cast("long")
+        blanks = F.when(empty > 0, F.size(F.filter(found, lambda w: w == ""))).otherwise(0)
+        return F.struct((F.size(found) - blanks).cast("long").alias("n_tokens"), let(sums, scale).alias("m"))
 
-    def expected(rate: Column) -> list[float]:
-        sums = cells.agg(*[F.sum(F.col("tokens") * rate * F.col(f"m{i}")) for i in k]).first()
-        return [x or 0.0 for x in sums]
+    return let(_words(text), read)
 
-    overlaps = cells.agg(*[F.sum(F.col("tokens") * F.col(f"m{i}") * F.col(f"m{j}")) for i in k for j in k]).first()
-    now = expected(F.lit(1.0))
-    total = sum(now)
+
+def _rate(m: Column, slope: list[float]) -> Column:
+    """Rate of a document with memberships ``m`` after ``slope``, the sum of all steps; never below zero."""
+    return F.greatest(F.lit(0.0), F.lit(1.0) - _dot(m, _numbers(slope)))
+
+
+def fit_slope(cells: DataFrame, targets: list[float]) -> list[float]:
+    """Sum of projected gradient steps on the squared error of the domains' expected tokens.
+
+    ``cells`` has ``m`` and ``tokens``. Every step goes down the gradient, scaled by the overlap of the domains
+    among documents that are still in, and rates are projected to zero or more only after all steps
+    are added up. The steps therefore lead to the targets wherever such rates can reach them, with
+    rates as near to one as can be. A step that gains too little is halved. Each trial is one Spark
+    aggregation; the driver sees a few numbers for each domain.
+    """
+    k = range(len(targets))
+    tokens, m = F.col("tokens"), F.col("m")
+    total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
-        return []
-    scale = np.linalg.pinv(np.array(overlaps, float).reshape(len(targets), -1) / total, rcond=1e-6, hermitian=True)
-    steps: list[list[float]] = []
-    before = np.inf
-    while len(steps) < STEPS:
-        off = np.array(now) / total - targets
-        # Targets that no rates can reach end the steps when the error stops falling.
-        error = np.abs(off).max()
-        if error < CLOSE or error > 0.98 * before:
-            break
-        before = error
-        steps.append((scale @ off).tolist())
-        now = expected(_rate(steps))
-    return steps
+        return [0.0 for _ in k]
+
+    def trial(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Domains' shares and overlap at ``slope``, and the objective that every step lowers."""
+        rate = F.col("rate")
+        kept = F.when(rate > 0, tokens).otherwise(0)
+        sums = cells.select("tokens", "m", _rate(m, slope.tolist()).alias("rate")).agg(
+            *[F.sum(tokens * rate * m[i]) for i in k], *[F.sum(kept * m[i] * m[j]) for i in k for j in k], F.sum(tokens * rate * rate)
+        )
+        found = np.array(sums.first(), float) / total
+        objective = found[-1] / 2 + slope @ targets + RIDGE / 2 * slope @ slope
+        return found[: len(k)], found[len(k) : -1].reshape(len(k), -1), objective
+
+    slope = np.zeros(len(k))
+    share, overlap, value = trial(slope)
+    trials = 1
+    while np.abs(share - targets).max() > CLOSE and trials < TRIALS:
+        gradient = share - targets - RIDGE * slope
+        step = np.linalg.solve(overlap + RIDGE * np.eye(len(k)), gradient)
+        while trials < TRIALS:
+            found = trial(slope + step)
+            trials += 1
+            if found[2] <= value - 1e-4 * gradient @ step:
+                slope, (share, overlap, value) = slope + step, found
+                break
+            step = step / 2
+    return slope.tolist()
+
+
+def fit_mixing(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> Callable[[Column], Column]:
+    """Expression that gives a text its ``n_tokens``, ``rate`` and ``domains``, as ``mix_to_targets`` describes them."""
+    sample = stored(labelled_sample(docs, labels, "domain", TRAINING_DOCS), "mixing-sample")
+    words, domains = word_evidence(sample) if not sample.isEmpty() else ({}, {})
+    wanted = [max(0.0, targets.get(n, 0.0)) for n in domains]
+    if not sum(wanted):
+        none = F.create_map().cast("map<string,double>")
+        return lambda text: F.struct(
+            F.size(F.filter(_words(text), lambda w: w != "")).cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), none.alias("domains")
+        )
+    known = docs.select(memberships(F.col("text"), words, domains).alias("k")).select("k.*")
+    cells = stored(known.groupBy("m").agg(F.sum("n_tokens").alias("tokens")), "membership-cells")
+    slope = fit_slope(cells, [w / sum(wanted) for w in wanted])
+    names = F.array(*[F.lit(n) for n in domains])
+
+    def mix(text: Column) -> Column:
+        return let(
+            memberships(text, words, domains),
+            lambda k: F.struct(k["n_tokens"].alias("n_tokens"), _rate(k["m"], slope).alias("rate"), F.map_from_arrays(names, k["m"]).alias("domains")),
+        )
+
+    return mix
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -126,36 +174,24 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
 
     ``labels`` has ``doc_id`` and ``domain`` for some documents. ``targets`` are relative weights; a domain
     without labels cannot be recognised and is left out, a labelled one without a target gets
-    none. Returns one row per input row: ``doc_id``, ``text_hash``, ``n_tokens``, ``rate`` (1 keeps the
+    none, which it can only come close to. Returns one row per input row: ``doc_id``, ``text_hash``, ``n_tokens``, ``rate`` (1 keeps the
     document once) and ``domains`` (probability of each). Without any label, or where no target names
-    a labelled domain, all rates are 1. NULL and empty texts have no token and the prior's probabilities.
+    a labelled domain, all rates are 1. NULL and empty texts have no token and the prior's
+    probabilities. Repeated rows have the same rate; an empty table gives an empty result.
     """
-    sample = stored(labelled_sample(docs, labels, "domain", TRAINING_DOCS), "mixing-sample")
-    evidence, names = word_evidence(sample) if not sample.isEmpty() else (None, [])
-    wanted = [max(0.0, targets.get(n, 0.0)) for n in names]
-    if not sum(wanted):
-        return docs.select(
-            "doc_id", F.xxhash64("text").alias("text_hash"),
-            F.size(F.filter(_words(F.col("text")), lambda w: w != "")).cast("long").alias("n_tokens"),
-            F.lit(1.0).alias("rate"), F.create_map().cast("map<string,double>").alias("domains"),
-        )
-    known = stored(memberships(docs, stored(evidence, "word-evidence"), len(names)), "memberships")
-    each = [f"m{i}" for i in range(len(names))]
-    cells = stored(known.groupBy(*each).agg(F.sum("n_tokens").alias("tokens")), "membership-cells")
-    steps = fit_steps(cells, [w / sum(wanted) for w in wanted])
-    domains = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.col(f"m{i}"))])
-    return known.select("doc_id", "text_hash", "n_tokens", _rate(steps).alias("rate"), domains.alias("domains"))
+    mixed = fit_mixing(docs, labels, targets)(F.col("text"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), mixed.alias("mixed")).select("doc_id", "text_hash", "mixed.*")
 
 
-def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Repeat or drop whole documents so that each occurs ``rate`` times on average.
+def repeat_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """Repeat or drop whole documents so that each occurs as often as its rate says, on average.
 
-    The part of a rate after the point is a chance, drawn from a hash of the document, so a
-    repeated run gives the same rows. Columns stay as they are.
+    Rates are those of ``mix_to_targets`` and are worked out within the row, so no document moves. The
+    part of a rate after the point is a chance, drawn from a hash of the document, so a repeated run
+    gives the same rows, and repeated rows share their fate. Columns stay as they are.
     """
-    key = F.xxhash64("doc_id", F.xxhash64("text"))
-    chance = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).cast("int")
-    copies = rates.select(F.xxhash64("doc_id", "text_hash").alias("__key"), copies.alias("__copies")).dropDuplicates(["__key"])
-    found = docs.withColumn("__key", key).join(copies, "__key").where("__copies > 0")
-    return found.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rate = fit_mixing(docs, labels, targets)(F.col("text"))["rate"]
+    chance = F.pmod(F.xxhash64("doc_id", F.xxhash64("text"), F.lit("copies")), F.lit(1_000_000)) / 1_000_000
+    copies = let(rate, lambda r: (F.floor(r) + (chance < r - F.floor(r)).cast("long")).cast("int"))
+    repeated = docs.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(0), copies)).alias("__copy"))
+    return repeated.drop("__copy")

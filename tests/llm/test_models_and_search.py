@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paddock.llm import near_copies as near
 from paddock.llm.components import connected_components
 from paddock.llm.languages import UNKNOWN, identify_languages, train_languages
-from paddock.llm.mixing import apply_rates, mix_to_targets
+from paddock.llm.mixing import mix_to_targets, repeat_to_targets
 from paddock.llm.queries import document_languages, document_quality
 from paddock.llm.line_quality import drop_low_quality, score_quality, train_field
 from paddock.llm.top_products import top_products
@@ -162,7 +162,7 @@ def test_mixing_reaches_targets(spark):
         share = rates.agg(F.sum(F.col("rate") * F.col("n_tokens") * F.col("domains")[kind])).first()[0] / total
         assert share == pytest.approx(0.5, abs=1e-3)
     assert rates.agg(F.min("rate")).first()[0] >= 0
-    mixed = apply_rates(docs, rates)
+    mixed = repeat_to_targets(docs, labels, {"sea": 1, "hill": 1})
     assert mixed.columns == docs.columns
     tokens = mixed.groupBy("rate").agg(F.sum(F.size(F.split("text", " ")))).collect()
     found = {r[0]: r[1] for r in tokens}
@@ -171,6 +171,22 @@ def test_mixing_reaches_targets(spark):
     assert mix_to_targets(docs.limit(0), labels, {"sea": 1}).count() == 0
 
 
+@pytest.mark.parametrize("targets", [{"sea": 0.05, "hill": 0.05, "town": 0.9}, {"sea": 0.49, "hill": 0.02, "town": 0.49}])
+def test_mixing_of_three_domains_reaches_targets_with_rates_at_zero(spark, targets):
+    random.seed(19)
+    kinds = {"sea": ["boat", "wave", "fish"], "hill": ["rock", "goat", "path"], "town": ["road", "shop", "lamp"]}
+    rows = []
+    for i in range(900):
+        kind = ("sea", "sea", "sea", "hill", "town")[i % 5]
+        other = random.choice(list(kinds))
+        rows.append((i, " ".join(random.choices(kinds[kind], k=9) + random.choices(kinds[other] + ["and"], k=random.randint(1, 9))), kind))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    rates = mix_to_targets(docs, docs.where("doc_id < 500").select("doc_id", "domain"), targets)
+    shares = rates.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * F.col("domains")[k]) / F.sum("n_tokens") for k in kinds]).first()
+    assert list(shares) == pytest.approx([targets[k] / sum(targets.values()) for k in kinds], abs=2e-3)
+    assert rates.agg(F.min("rate")).first()[0] >= 0
+
+
 def test_mixing_knows_a_rare_domain_in_each_language(spark):
     random.seed(17)
     rows = []
