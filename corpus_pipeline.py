@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.llm.byte_pairs import code_texts
 from paddock.llm.exact_copies import drop_copies
 from paddock.llm.line_quality import drop_low_quality, train_field
-from paddock.llm.mixing import apply_rates, mix_to_targets
+from paddock.llm.mixing import repeat_to_targets
 from paddock.llm.near_copies import drop_near_copies
 from paddock.llm.queries import DOMAIN_TARGETS, document_domains, tokenizer_path
 from paddock.llm.storage import stored
@@ -36,14 +36,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents until domains have their target shares."""
-    rates = stored(mix_to_targets(docs, document_domains(spark, sf_dir), DOMAIN_TARGETS), "document-rates")
-    return apply_rates(docs, rates)
+    return repeat_to_targets(docs, document_domains(spark, sf_dir), DOMAIN_TARGETS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the document's other columns dropped."""
+    """Token ids of every document, with the document's other columns dropped; a text without tokens has none."""
     coded = code_texts(docs, tokenizer_path("word_bpe_49k.json"))
-    return coded.select("doc_id", "n_tokens", F.split("ids", " ").cast("array<int>").alias("ids"))
+    return coded.select("doc_id", "n_tokens", F.filter(F.split("ids", " "), lambda i: i != "").cast("array<int>").alias("ids"))
 
 
 STAGES = [
