@@ -8,7 +8,6 @@ penalty that grows with the logarithm of the text's length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ BUCKETS = 1 << 13
 PENALTY = 3.0
 STEPS = 12
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _ONLY_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -46,7 +44,7 @@ class LanguageModel:
 
     def mixture(self, text: str | None) -> dict[str, float]:
         """Proportion of each language found in ``text``; empty without letters or languages."""
-        if not self.names or not text or not _LETTER.search(text):
+        if not self.names or not text or not any(map(str.isalpha, text)):
             return {}
         counts = gram_counts(text)
         at = np.flatnonzero(counts)

@@ -61,6 +61,7 @@ def test_languages_of_mixed_and_odd_texts(spark, tables, odd):
     assert min(both.get("en", 0), both.get("de", 0)) > 0.3
     assert [r.lang_pred for r in identify_languages(odd, model).orderBy("doc_id").collect()] == [UNKNOWN] * 4 + ["en"]
     assert identify_languages(odd.limit(0), model).count() == 0
+    assert not model.mixture("½ ² 12") and model.mixture("½ the")
 
 
 def test_signature_estimates_weighted_similarity():
