@@ -20,8 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-# Words a task remembers before it starts afresh; about 100 MB.
-MEMO_WORDS = 300_000
+# Words a task remembers before it starts afresh; about 50 MB.
+MEMO_WORDS = 150_000
 # Characters of new words merged in one flat array; a longer word is merged alone.
 MERGE_CHARS = 2_000_000
 NO_RANK = np.iinfo(np.int64).max

@@ -34,7 +34,7 @@ SIGNATURE = BANDS * PLACES
 SMALL_BUCKET = 40
 # Bytes of bags of a large bucket that one task compares with as many others.
 BLOCK_BYTES = 8_000_000
-MEMO_WORDS = 300_000
+MEMO_WORDS = 150_000
 _WORD = re.compile(r"\w+")
 
 
