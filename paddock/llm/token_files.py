@@ -24,7 +24,7 @@ from paddock.llm.storage import stored
 from paddock.sources.tables import new_work_dir
 
 # Bytes of the pieces that a task remembers before it starts afresh, with what each takes besides its text.
-MEMO_BYTES = 120_000_000
+MEMO_BYTES = 40_000_000
 PIECE_BYTES = 180
 NULL_ID = np.iinfo(np.int64).min
 # A space between two characters that are no white space always begins a word of the vocabulary.
