@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import panel
+from paddock.operators import outliers, panel
 from paddock.plans.trade import labelled_rows
 
 
@@ -31,3 +31,8 @@ def series_history(spark: SparkSession, tables: str) -> DataFrame:
 def trade_price_index(spark: SparkSession, tables: str) -> DataFrame:
     """How livestock prices moved each month, free of shifts between commodity labels."""
     return panel.price_index(labelled_rows(spark, tables))
+
+
+def trade_price_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Trade rows whose unit price is out of line with their label, such as values in a wrong unit."""
+    return outliers.price_outliers(labelled_rows(spark, tables))

@@ -57,3 +57,11 @@ SELECT animal_type, flow_type, CAST(month AS DATE), count(q0),
        100 * sqrt(sum(p1 * q0) / sum(p0 * q0) * (sum(p1 * q1) FILTER (p0 IS NOT NULL) / sum(p0 * q1)))
 FROM now LEFT JOIN base USING (animal_type, flow_type, label) GROUP BY animal_type, flow_type, month
 """
+
+TRADE_PRICE_OUTLIERS = "WITH" + _LABELLED + """,
+priced AS (SELECT *, ln(value / quantity) AS x FROM labelled WHERE value > 0 AND quantity > 0),
+middle AS (SELECT *, median(x) OVER (PARTITION BY animal_type, flow_type, label) AS m FROM priced),
+spread AS (SELECT *, median(abs(x - m)) OVER (PARTITION BY animal_type, flow_type, label) AS s FROM middle)
+SELECT source_file, period, commodity, state, value, quantity, animal_type, flow_type, loaded_at, label, 0.6745 * (x - m) / s
+FROM spread WHERE s > 0 AND abs(0.6745 * (x - m) / s) > 3.5
+"""

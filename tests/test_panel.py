@@ -7,18 +7,19 @@ import datetime as dt
 import json
 import math
 import os
+import statistics
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators import panel
+from paddock.operators import outliers, panel
 from paddock.plans import distances, panel as plans, panel_sql, trade
 from tests.helpers import assert_same, data_dir, spark_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["SERIES_PANEL", "TRADE_YEAR_BALANCE", "SERIES_HISTORY", "TRADE_PRICE_INDEX"])
+@pytest.mark.parametrize("name", ["SERIES_PANEL", "TRADE_YEAR_BALANCE", "SERIES_HISTORY", "TRADE_PRICE_INDEX", "TRADE_PRICE_OUTLIERS"])
 def test_matches_reference_sql(spark, scale, name):
     folder = data_dir(scale)
     assert_same(getattr(plans, name.lower())(spark, folder), getattr(panel_sql, name), folder)
@@ -48,6 +49,21 @@ def test_forecasts_beat_last_year_and_see_no_later_row(spark):
     assert panel.series_forecast(labelled.limit(0)).count() == 0
 
 
+def test_medians_are_exact_with_ties_and_even_groups(spark):
+    values = {"odd": [3.0, 1.0, 2.0], "even": [1.0, 2.0, 9.0, 4.0], "tied": [5.0] * 7 + [1.0, 8.0], "close": [1.00001, 1.00002, 1.00003, 1.00004], "one": [-2.5]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "g string, v double")
+    found = outliers.exact_medians(rows.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n")), ["g"], "v")
+    assert {r.g: r.median for r in found.collect()} == {k: statistics.median(v) for k, v in values.items()}
+
+
+def test_price_outliers_do_not_depend_on_the_currency(spark):
+    labelled = trade.labelled_rows(spark, data_dir("sf0.01"))
+    scores = [spark_rows(outliers.price_outliers(rows).select("source_file", "period", "state", "score"))
+              for rows in (labelled, labelled.withColumn("value", F.col("value") * 1000))]
+    assert scores[0] and scores[0] == scores[1]
+    assert outliers.price_outliers(labelled.limit(0)).count() == 0
+
+
 def kilometres(a, b):
     (p, l), (q, m) = (tuple(map(math.radians, x)) for x in (a, b))
     h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((m - l) / 2) ** 2
