@@ -17,10 +17,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import let
+
 ROUNDS = 30
 # Share of spans above the threshold that must be secrets among held-out documents.
 PRECISION = 0.9
 CONTEXT = 24
+# Neighbouring matches of a text that are handled together.
+RUN = 256
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # A match starts where its run of characters starts, or right after the match before it: the same
@@ -37,21 +41,37 @@ GENERATORS = (
 )
 
 _SPAN = "struct<start:int,stop:int,found:string,before:string>"
+_RUN = "struct<at:int,parts:array<struct<gap:string,found:string>>>"
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches: ``start``, ``stop`` (code points, end exclusive), ``found`` and the text ``before``."""
+    """Leftmost non-overlapping matches: ``start``, ``stop`` (code points, end exclusive), ``found`` and the text ``before``.
+
+    Spark copies an array to append to it, so matches are placed in runs of RUN: the time for a text with very many
+    matches then grows little faster than their number.
+    """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("out"))
+    length = lambda part: F.char_length(part["gap"]) + F.coalesce(F.char_length(part["found"]), F.lit(0))
+
+    def add_run(state: Column, parts: Column) -> Column:
+        end = F.aggregate(parts, state["at"], lambda at, part: at + length(part))
+        return F.struct(end.alias("at"), F.array_append(state["out"], F.struct(state["at"].alias("at"), parts.alias("parts"))).alias("out"))
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + F.char_length(part["gap"])
-        end = begin + F.coalesce(F.char_length(part["found"]), F.lit(0))
+        end = state["at"] + length(part)
         span = F.struct(begin.alias("start"), end.alias("stop"), part["found"].alias("found"), F.right(part["gap"], F.lit(CONTEXT)).alias("before"))
         out = F.when(part["found"].isNull(), state["out"]).otherwise(F.array_append(state["out"], span))
         return F.struct(end.alias("at"), out.alias("out"))
 
-    return F.aggregate(parts, start, add, lambda state: state["out"])
+    def place(parts: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(RUN)), lambda first: F.slice(parts, first, F.lit(RUN)))
+        no_runs = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_RUN}>)").alias("out"))
+        placed = F.aggregate(runs, no_runs, add_run, lambda state: state["out"])
+        none = F.expr(f"cast(array() as array<{_SPAN}>)").alias("out")
+        return F.flatten(F.transform(placed, lambda run: F.aggregate(run["parts"], F.struct(run["at"].alias("at"), none), add, lambda state: state["out"])))
+
+    return let(parts, place)
 
 
 def _digits(found: Column) -> Column:
@@ -87,7 +107,8 @@ def base_spans(text: Column) -> dict[str, Column]:
 def proposals(text: Column) -> Column:
     """Overlapping spans that could be secrets."""
     found = [F.when(text.rlike("[0-9]"), spans(text, p)).otherwise(F.expr(f"cast(array() as array<{_SPAN}>)")) for p in GENERATORS]
-    return F.array_distinct(F.concat(*found))
+    runs, assigned = found
+    return let(runs, lambda runs: F.concat(runs, without(assigned, runs, lambda other, span: other == span)))
 
 
 def features(span: Column) -> list[Column]:
@@ -321,16 +342,36 @@ def find_personal_data(docs: DataFrame, trees: SecretTrees) -> DataFrame:
     loose = [accepted(kind, way) for kind, way in LOOSE.items()]
     found = docs.select("doc_id", *[c.alias(k) for k, c in base_spans(text).items()], secret.alias("proposed"), *loose)
 
-    def touches(span: Column) -> Column:
-        rules = F.concat("email", "ip", "card", "phone")
-        return F.exists(rules, lambda o: (o["start"] < span["stop"]) & (span["start"] < o["stop"]))
+    def touches(other: Column, span: Column) -> Column:
+        return (other["start"] < span["stop"]) & (span["start"] < other["stop"])
+
+    def within(other: Column, span: Column) -> Column:
+        inside = (other["start"] <= span["start"]) & (span["stop"] <= other["stop"])
+        return inside & (other["stop"] - other["start"] > span["stop"] - span["start"])
+
+    rules = F.concat("email", "ip", "card", "phone")
+    secrets = without(without(F.col("proposed"), F.col("proposed"), within), rules, touches)
+    added = [without(F.col(kind), rules, touches).alias(kind) for kind in LOOSE]
+    return found.select("doc_id", "email", "ip", "card", "phone", F.array_sort(secrets).alias("secret"), *added)
+
+
+def without(spans: Column, others: Column, clash: Callable[[Column, Column], Column]) -> Column:
+    """Those of ``spans`` that no overlapping span of ``others`` clashes with.
+
+    Runs of neighbours first pick the others near them, so that not every pair is looked at.
+    """
+
+    def clear(run: Column, others: Column) -> Column:
+        first, last = F.array_min(F.transform(run, lambda s: s["start"])), F.array_max(F.transform(run, lambda s: s["stop"]))
+        near = let(F.struct(first.alias("start"), last.alias("stop")), lambda r: F.filter(others, lambda o: (o["start"] < r["stop"]) & (r["start"] < o["stop"])))
+        return let(near, lambda near: F.filter(run, lambda s: ~F.exists(near, lambda o: clash(o, s))))
 
-    def alone(span: Column) -> Column:
-        inside = F.exists("proposed", lambda o: (o["start"] <= span["start"]) & (span["stop"] <= o["stop"]) & (o["stop"] - o["start"] > span["stop"] - span["start"]))
-        return ~touches(span) & ~inside
+    def all_runs(both: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(both["spans"]), F.lit(RUN)), lambda first: F.slice(both["spans"], first, F.lit(RUN)))
+        return F.flatten(F.transform(runs, lambda run: clear(run, both["others"])))
 
-    return found.select("doc_id", "email", "ip", "card", "phone", F.array_sort(F.filter("proposed", alone)).alias("secret"),
-                        *[F.filter(kind, lambda s: ~touches(s)).alias(kind) for kind in LOOSE])
+    both = F.struct(spans.alias("spans"), others.alias("others"))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), let(both, all_runs)).otherwise(spans)
 
 
 def span_list(*kinds: str) -> Column:

@@ -122,6 +122,18 @@ def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def test_personal_data_in_a_text_with_many_matches(spark):
+    # Addresses and keys made up for the test.
+    parts = [f"a{i}@b.example ünd key='k{i:05d}abcdefgh'; " for i in range(3000)]
+    docs = spark.createDataFrame([(1, "".join(parts))], "doc_id long, text string")
+    text = F.col("text")
+    found = docs.select(F.col("doc_id"), pii.base_spans(text)["email"].alias("email"), pii.proposals(text).alias("proposed")).first()
+    assert [(s.start, s.stop) for s in found.email] == [m.span() for m in re.finditer(r"a[0-9]+@b\.example", "".join(parts))]
+    assert {(s.start, s.stop) for s in found.proposed} == {m.span() for m in re.finditer(r"k[0-9]{5}abcdefgh", "".join(parts))}
+    inside = pii.without(F.col("proposed"), F.slice("proposed", 1, 2999), lambda other, span: other == span)
+    assert docs.select(pii.proposals(text).alias("proposed")).select(F.size(inside)).first()[0] == len(found.proposed) - 2999
+
+
 def test_personal_data_rules_equal_plain_expressions(spark):
     random.seed(3)
     parts = ["a@b.com", "_x@y.zz", "1.2.3.4", ".5.6.7", "999.1.1.1", "0001.2.3.4", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (988) 555-2485", "+", " ", " ", "-", "🙂", "x", "@", ".", "7"]
