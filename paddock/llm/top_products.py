@@ -3,8 +3,8 @@
 Vectors are processed from long to short. They are rotated once, so that their first
 coordinates hold most of their length; the product over those, plus the product of the lengths
 of the rests (Cauchy-Schwarz), bounds the whole product from above. Only pairs whose bound reaches
-the best results so far are multiplied in full. Queries are dealt into blocks of bounded size;
-every block meets all vectors, wherever those lie, and sends on no more than its best.
+the best results so far are multiplied in full. Queries are dealt into blocks of bounded size, one searched
+after the other; every block meets all vectors, wherever those lie, and sends on no more than its best.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.storage import stored
+from paddock.sources.tables import new_work_dir
 
 # Queries sent to every task at once; vectors that fit the rotation and give first results.
 QUERY_BLOCK = 16_384
@@ -124,22 +125,30 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
     rows = stored(scaled_vectors(vectors, scale), "scaled-vectors")
     queries = rows.where(is_query).dropDuplicates(["vec_id"])
     seeds = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SEEDS).select("vec_id", "v").collect()
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    results = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if not seeds:
-        return found.select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
+        return results
     seed_ids, seed_vectors = np.array([r["vec_id"] for r in seeds]), _unpacked([r["v"] for r in seeds])
     # Directions of falling weight; any rotation gives right results.
     _, _, turned = np.linalg.svd(seed_vectors, full_matrices=True)
-    blocks = -(-queries.count() // QUERY_BLOCK)
+    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    asked_folder, found_folder = new_work_dir(spark, "query-blocks"), new_work_dir(spark, "top-products")
+    queries = queries.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+    queries.repartition("block").write.partitionBy("block").parquet(asked_folder)
+    results.write.parquet(found_folder)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # One block at a time is in memory, on the driver as in the tasks; its results go to files.
     for number in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select("vec_id", "v").collect()
+        asked = spark.read.schema("vec_id long, v binary, block long").parquet(asked_folder).where(F.col("block") == number).collect()
         if not asked:
             continue
         block = QueryBlock(np.array([r["vec_id"] for r in asked]), _unpacked([r["v"] for r in asked]), turned.T, k)
         block.least = _first_scores(block, seed_ids, seed_vectors)
-        found = found.unionByName(_search_all(rows, spark.sparkContext.broadcast(block)))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        shared = spark.sparkContext.broadcast(block)
+        ranked = _search_all(rows, shared).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.select(*results.columns).write.mode("append").parquet(found_folder)
+        shared.destroy()
+    return spark.read.schema(results.schema).parquet(found_folder)
 
 
 def _first_scores(block: QueryBlock, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
