@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.samples import labelled_sample
+from paddock.llm.samples import sample_of_each
 
-TRAINING_DOCS = 8_000
+# Documents of each language to learn from.
+TRAINING_DOCS = 2_000
 BUCKETS = 1 << 13
 # Log-likelihood that a further language must gain, for each unit of log(grams).
 PENALTY = 3.0
@@ -71,7 +72,7 @@ def _proportions(counts: np.ndarray, p: np.ndarray, share: np.ndarray) -> tuple[
 
 
 def train_languages(docs: DataFrame, rows: int = TRAINING_DOCS) -> LanguageModel:
-    """Gram distributions of every ``lang`` value among at most ``rows`` documents of ``docs``.
+    """Gram distributions of every ``lang`` value of ``docs``, from about ``rows`` documents of each.
 
     Tasks count grams; the sums, of bounded number for each language, reach the driver.
     """
@@ -85,7 +86,7 @@ def train_languages(docs: DataFrame, rows: int = TRAINING_DOCS) -> LanguageModel
             at = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(n[at])], names=["lang", "bucket", "n"])
 
-    sample = labelled_sample(docs, docs, "lang", rows)
+    sample = sample_of_each(docs, "lang", rows)
     sums = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect()
     names = sorted({r["lang"] for r in sums})
     counts = np.full((BUCKETS, len(names)), 0.5)

@@ -17,6 +17,8 @@ from paddock.llm.languages import UNKNOWN, identify_languages, train_languages
 from paddock.llm.mixing import mix_to_targets, repeat_to_targets
 from paddock.llm.queries import document_languages, document_quality
 from paddock.llm.line_quality import drop_low_quality, score_quality, train_field
+from paddock.llm import top_products as top_products_module
+from paddock.llm.samples import sample_of_each
 from paddock.llm.top_products import top_products
 from paddock.sources.tables import read_table
 
@@ -53,6 +55,13 @@ def test_languages_of_held_out_documents(spark, tables):
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
+def test_samples_hold_rare_labels(spark):
+    rows = [(i, f"text {i}", "common" if i % 400 else "rare") for i in range(4000)] + [(9000, None, "rare"), (9001, "x", None)]
+    sample = sample_of_each(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "lang", 100)
+    sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    assert sizes["rare"] == 10 and 60 < sizes["common"] < 140
+
+
 def test_languages_of_mixed_and_odd_texts(spark, tables, odd):
     docs = read_table(spark, tables, "documents")
     model = train_languages(docs)
@@ -129,7 +138,9 @@ def test_components_of_chains_and_stars(spark):
     assert roots == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100)}
 
 
-def test_top_products_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [top_products_module.QUERY_BLOCK, 4])
+def test_top_products_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(top_products_module, "QUERY_BLOCK", block)
     rng = np.random.default_rng(2)
     v = rng.normal(size=(300, 40)) * rng.gamma(1, 1, (300, 1))
     v[50:90] = v[50]
