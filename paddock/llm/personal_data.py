@@ -64,12 +64,16 @@ def spans(text: Column, pattern: str) -> Column:
         out = F.when(part["found"].isNull(), state["out"]).otherwise(F.array_append(state["out"], span))
         return F.struct(end.alias("at"), out.alias("out"))
 
+    def place_run(parts: Column, at: Column) -> Column:
+        none = F.expr(f"cast(array() as array<{_SPAN}>)").alias("out")
+        return F.aggregate(parts, F.struct(at.alias("at"), none), add, lambda state: state["out"])
+
     def place(parts: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(RUN)), lambda first: F.slice(parts, first, F.lit(RUN)))
         no_runs = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_RUN}>)").alias("out"))
         placed = F.aggregate(runs, no_runs, add_run, lambda state: state["out"])
-        none = F.expr(f"cast(array() as array<{_SPAN}>)").alias("out")
-        return F.flatten(F.transform(placed, lambda run: F.aggregate(run["parts"], F.struct(run["at"].alias("at"), none), add, lambda state: state["out"])))
+        several = F.flatten(F.transform(placed, lambda run: place_run(run["parts"], run["at"])))
+        return F.when(F.size(parts) <= RUN, place_run(parts, F.lit(0))).otherwise(several)
 
     return let(parts, place)
 
@@ -366,12 +370,12 @@ def without(spans: Column, others: Column, clash: Callable[[Column, Column], Col
         near = let(F.struct(first.alias("start"), last.alias("stop")), lambda r: F.filter(others, lambda o: (o["start"] < r["stop"]) & (r["start"] < o["stop"])))
         return let(near, lambda near: F.filter(run, lambda s: ~F.exists(near, lambda o: clash(o, s))))
 
-    def all_runs(both: Column) -> Column:
+    def by_runs(both: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(1), F.size(both["spans"]), F.lit(RUN)), lambda first: F.slice(both["spans"], first, F.lit(RUN)))
-        return F.flatten(F.transform(runs, lambda run: clear(run, both["others"])))
+        some = (F.size(both["spans"]) > 0) & (F.size(both["others"]) > 0)
+        return F.when(some, F.flatten(F.transform(runs, lambda run: clear(run, both["others"])))).otherwise(both["spans"])
 
-    both = F.struct(spans.alias("spans"), others.alias("others"))
-    return F.when((F.size(spans) > 0) & (F.size(others) > 0), let(both, all_runs)).otherwise(spans)
+    return let(F.struct(spans.alias("spans"), others.alias("others")), by_runs)
 
 
 def span_list(*kinds: str) -> Column:
