@@ -55,10 +55,7 @@ def run_from_files(
     """
     output = output or new_work_dir(spark, "trade_run")
     lines = extracts.read_text_lines(spark, files, manifest).drop("file_path")
-    cube = trade.audit_cube(extracts.load_extracts(manifest, lines), lookup_table).persist()
-    try:
-        outputs = trade.reports_from_cube(cube)
-        trade.write_job_outputs(outputs | {"summary": run_summary(cube, outputs)}, output)
-    finally:
-        cube.unpersist()
+    cube = trade.stored_cube(extracts.load_extracts(manifest, lines), lookup_table)
+    outputs = trade.reports_from_cube(cube)
+    trade.write_job_outputs(outputs | {"summary": run_summary(cube, outputs)}, output)
     return spark.read.parquet(f"{output}/_reports/summary")

@@ -27,9 +27,9 @@ from paddock.sources.tables import checkpoint_root, stored
 # One CSV field, matched where a field can start (line start or just after a comma): a
 # quoted field with doubled inner quotes, a quoted field left open to the end of the
 # line, or unquoted text. Possessive loops keep long lines from backtracking.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]|"")*+"|"(?:[^"]|"")*+$|[^,]*)'
+FIELD_PATTERN = r'(?:^|(?<=,))("[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+)*+$|[^,]*)'
 # A field that is properly quoted from start to end.
-CLOSED_QUOTED = r'^"(?:[^"]|"")*+"$'
+CLOSED_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 TITLE_LINE = 1
 HEADER_LINE = 2
@@ -43,17 +43,20 @@ def raw_fields(line: str | Column) -> Column:
 
 def _unquote_sql(f: str) -> str:
     return (
-        f"CASE WHEN {f} RLIKE '{CLOSED_QUOTED}' THEN replace(substring({f}, 2, length({f}) - 2), '\"\"', '\"') "
-        f"WHEN startswith({f}, '\"') THEN replace(substring({f}, 2), '\"\"', '\"') ELSE {f} END"
+        f"CASE WHEN NOT startswith({f}, '\"') THEN {f} "
+        f"WHEN {f} RLIKE '{CLOSED_QUOTED}' THEN replace(substring({f}, 2, length({f}) - 2), '\"\"', '\"') "
+        f"ELSE replace(substring({f}, 2), '\"\"', '\"') END"
     )
 
 
+def _unquoted_fields_sql(line: str) -> str:
+    return f"transform(regexp_extract_all({line}, '{_sql_literal(FIELD_PATTERN)}', 1), f -> {_unquote_sql('f')})"
+
+
 def field_values(line: str = "line") -> Column:
     """The line's field values: unquoted, with empty fields as NULL."""
-    return F.expr(
-        f"transform(regexp_extract_all(`{line}`, '{_sql_literal(FIELD_PATTERN)}', 1), "
-        f"f -> nullif({_unquote_sql('f')}, ''))"
-    )
+    # nullif() evaluates its argument twice, so fields are unquoted before it.
+    return F.expr(f"transform({_unquoted_fields_sql(f'`{line}`')}, f -> nullif(f, ''))")
 
 
 def has_open_quote(line: str = "line") -> Column:
@@ -79,7 +82,7 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def header_names(header: str) -> Column:
     """Field names of a header line, unquoted."""
-    return F.expr(f"transform(regexp_extract_all({header}, '{_sql_literal(FIELD_PATTERN)}', 1), f -> {_unquote_sql('f')})")
+    return F.expr(_unquoted_fields_sql(header))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -301,8 +304,8 @@ def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> Data
     Files are read in parallel and may be split across tasks. They are scanned once, into a
     stored table, so that every later step sees the same splits. Within a split, rows keep
     file order and ``monotonically_increasing_id`` numbers them consecutively; a small
-    per-split count gives each split's first line number, joined back by size-checked
-    broadcast. No file is gathered into one task.
+    table of splits, made once, gives each split's first line number and file, joined back by
+    size-checked broadcast. No file is gathered into one task.
 
     With a ``manifest`` (``file_id``, ``file_name``), files are matched by base name
     and get their ``file_id``; files not in it are dropped. Without one, ``file_id``
@@ -321,17 +324,19 @@ def read_text_lines(spark, path: str, manifest: DataFrame | None = None) -> Data
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")
     )
     per_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select(
-        "file_path", "block_start", "_first_id",
-        (F.coalesce(F.sum("_n").over(per_file), F.lit(0)) + 1).alias("_first_line"),
-    )
-    numbered = join_small(raw, starts, ["file_path", "block_start"], "inner").select(
-        "file_path",
-        (F.col("_first_line") + F.col("_id") - F.col("_first_id")).alias("line_no"),
-        "line",
+    splits = blocks.select(
+        "file_path", "block_start",
+        # What a line's id lacks to its number in the file.
+        (F.coalesce(F.sum("_n").over(per_file), F.lit(0)) + 1 - F.col("_first_id")).alias("_shift"),
     )
+    # One row per split, kept so that later steps don't count the lines again, nor match names line by line.
+    splits = stored(splits, "text-splits")
     if manifest is None:
-        return numbered.select(F.lit(None).cast("bigint").alias("file_id"), "file_path", "line_no", "line")
-    names = manifest.select("file_id", F.col("file_name").alias("_name"))
-    named = numbered.withColumn("_name", F.regexp_extract("file_path", FILE_NAME, 1))
-    return join_small(named, names, "_name", "inner").select("file_id", "file_path", "line_no", "line")
+        splits = splits.withColumn("file_id", F.lit(None).cast("bigint"))
+    else:
+        names = manifest.select("file_id", F.col("file_name").alias("_name"))
+        named = splits.withColumn("_name", F.regexp_extract("file_path", FILE_NAME, 1))
+        splits = join_small(named, names, "_name", "inner").drop("_name")
+    return join_small(raw, splits, ["file_path", "block_start"], "inner").select(
+        "file_id", "file_path", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"
+    )

@@ -33,3 +33,14 @@ def test_text_files_round_trip_with_split_files(spark):
     want = {(r["file_id"], r["line_no"]): r["line"].lstrip("\ufeff") if r["line_no"] == 1 else r["line"]
             for r in lines}
     assert rows == want
+
+
+def test_names_are_matched_by_split_and_fields_unquoted_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Title\nx,y\n"1 ""a"", b",2\n', encoding="utf-8")
+    manifest = spark.createDataFrame([(7, "a.csv")], "file_id long, file_name string")
+    lines = extracts.read_text_lines(spark, str(tmp_path / "a.csv"), manifest)
+    fields = lines.select("file_id", "line_no", extracts.field_values().alias("f"))
+    assert {(r.file_id, r.line_no): r.f for r in fields.collect()} == {(7, 1): ["Title"], (7, 2): ["x", "y"], (7, 3): ['1 "a", b', "2"]}
+    plan = fields._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "line#" in step and "regexp_extract(" in step]
+    assert sum(step.count("RLIKE(") for step in plan) == 1
