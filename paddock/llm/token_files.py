@@ -8,11 +8,11 @@ file in the whole corpus, so nothing but a small manifest has to know more than
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ NULL_ID = np.iinfo(np.int64).min
 # A space between two characters that are no white space always begins a word of the vocabulary.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 _OTHER_SPACE = re.compile(r"[^\S \n]|\0")
+# New pieces that are encoded as one text.
+JOINED_PIECES = 2_000
 
 
 def split_pieces(text: str) -> list[str]:
@@ -49,16 +51,23 @@ class PieceEncoder:
 
     The vocabulary splits a text before every single space, whatever stands around it, so the
     ids of a text are those of its pieces in a row. Texts with a special token are encoded whole.
+    New pieces are encoded many at a time, as one text, and its ids cut where the pieces end.
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark already runs a task on every core; threads of the library's own cost each worker time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.code = id_type(self.tokenizer.get_vocab_size()).char
+        vocabulary = self.tokenizer.get_vocab()
+        self.code = id_type(len(vocabulary)).char
+        # A byte-level token has one character for each byte.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.memo: dict[str, bytes] = {}
         self.held = 0
 
@@ -70,14 +79,29 @@ class PieceEncoder:
             self.memo.clear()
             self.held = 0
         new = list(set().union(*pieces).difference(self.memo))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for piece, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids = got.ids
-                self.memo[piece] = pack(f"<{len(ids)}{self.code}", *ids)
-                self.held += PIECE_BYTES + 2 * len(piece)
+        inner = [p for p in new if p[:1] == " " and not p[-1].isspace() and not p[1].isspace()]
+        self._encode_each(list(set(new).difference(inner)))
+        for at in range(0, len(inner), JOINED_PIECES):
+            self._encode_joined(inner[at : at + JOINED_PIECES])
+        self.held += PIECE_BYTES * len(new) + 2 * sum(map(len, new))
         return [b"".join(map(self.memo.__getitem__, p)) for p in pieces]
 
+    def _encode_each(self, pieces: list[str]) -> None:
+        for piece in pieces:
+            self.memo[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, f"<{self.code}").tobytes()
+
+    def _encode_joined(self, pieces: list[str]) -> None:
+        """Encode pieces that begin with a space between two characters that are no white space."""
+        [got] = self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)
+        ids = np.array(got.ids, f"<{self.code}")
+        token_ends = np.cumsum(self.sizes[ids])
+        piece_ends = np.cumsum([len(p.encode()) for p in pieces])
+        last = np.searchsorted(token_ends, piece_ends)
+        if last[-1] != len(ids) - 1 or (token_ends[last] != piece_ends).any():
+            return self._encode_each(pieces)
+        data, cuts = ids.tobytes(), [0, *((last + 1) * ids.itemsize).tolist()]
+        self.memo.update(zip(pieces, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+
 
 def write_token_files(
     docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, key: str = "doc_id", text: str = "text"
@@ -105,8 +129,8 @@ def write_token_files(
                 width = np.dtype(encoder.code).itemsize
                 end = np.array([end_id], encoder.code).tobytes()
                 streams = [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("ids", "ends", "docs")]
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 coded = [c + end for c in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
                 keys = np.array([NULL_ID if k is None else k for k in part.column(0).to_pylist()], "<i8")
                 ends = ids_in + np.cumsum([len(c) // width for c in coded])

@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -70,6 +72,32 @@ def test_token_files_hold_the_library_ids_in_order(docs, empty):
     assert token_file_index(empty, path).count() == 0
 
 
+ENCODE_ODD_TEXTS = """
+import os, random, sys
+import numpy as np
+from paddock.llm.token_files import PieceEncoder
+
+random.seed(1)
+parts = [" ", " ", " ", "  ", "\\n", "\\t", "\\x85", "\\0", "a", "Bc", "\\u00e9", "\\u65e5", "12", "'s", "!", "<|endoftext|>"]
+texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(3000)]
+with open(sys.argv[1], encoding="utf-8") as f:
+    encoder = PieceEncoder(f.read())
+threads = len(os.listdir("/proc/self/task"))
+got = encoder.encode(texts)
+assert len(os.listdir("/proc/self/task")) == threads, "encoding started threads"
+for text, ids in zip(texts, got, strict=True):
+    assert np.frombuffer(ids, f"<{encoder.code}").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+"""
+
+
+def test_pieces_are_encoded_like_whole_texts_without_further_threads():
+    # The texts are made up for the test.
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    command = [sys.executable, "-c", ENCODE_ODD_TEXTS, tokenizer_path("byte_bpe_50k.json")]
+    done = subprocess.run(command, env=env | {"PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr
+
+
 def test_exact_copies(docs, empty):
     groups = defaultdict(list)
     for r in docs.collect():
