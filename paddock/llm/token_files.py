@@ -13,32 +13,41 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.byte_pairs import byte_symbols
 from paddock.llm.storage import stored
 from paddock.sources.tables import new_work_dir
 
-# Bytes of the pieces that a task remembers before it starts afresh, with what each takes besides its text.
-MEMO_BYTES = 40_000_000
+# Bytes of the pieces that a worker remembers before it forgets those it does not need, with what each takes besides its text.
+MEMO_BYTES = 60_000_000
 PIECE_BYTES = 180
+# Bytes of text whose pieces are looked up together, and new words that are encoded at a time.
+SLICE_BYTES = 5_000_000
+NEW_WORDS = 20_000
 NULL_ID = np.iinfo(np.int64).min
 # A space between two characters that are no white space always begins a word of the vocabulary.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
-_OTHER_SPACE = re.compile(r"[^\S \n]|\0")
-# New pieces that are encoded as one text.
-JOINED_PIECES = 2_000
+_WORD_START = re.compile(r" (?<=\S )(?=\S)")
+# So does punctuation behind a letter or digit.
+_WORD_END = r"([\pL\pN])([!-/:-@\[-`{-~])"
+# White space whose runs the vocabulary does not simply split at every space and line end.
+_ODD_SPACE = ["  ", " \n", "\n ", "\n\n\n", *"\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
 
 
-def split_pieces(text: str) -> list[str]:
-    """Pieces of ``text``, each but the first with the space before it."""
-    if "  " in text or " \n" in text or "\n " in text or _OTHER_SPACE.search(text):
-        return _WORD_START.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+def cut_pieces(text: str) -> str:
+    """``text``, which has no NUL, with a NUL wherever a space or line end surely parts words of the vocabulary."""
+    ended = text + "\n"
+    if any(map(ended.__contains__, _ODD_SPACE)):
+        return _WORD_START.sub("\0 ", text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0")
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -46,12 +55,17 @@ def id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
+def held_bytes(memo: dict[str, bytes]) -> int:
+    return PIECE_BYTES * len(memo) + 2 * sum(map(len, memo)) + sum(map(len, memo.values()))
+
+
 class PieceEncoder:
-    """Encodes texts with the tokenizers library, once for each piece between spaces.
+    """Encodes texts with the tokenizers library, once for each word.
 
-    The vocabulary splits a text before every single space, whatever stands around it, so the
-    ids of a text are those of its pieces in a row. Texts with a special token are encoded whole.
-    New pieces are encoded many at a time, as one text, and its ids cut where the pieces end.
+    A byte-level vocabulary splits a text before every single space, whatever stands around it, and
+    between a letter or digit and the punctuation behind it, so the ids of a text are those of its
+    words in a row. Texts with a special token or a NUL are encoded whole. Arrow finds the different
+    pieces of many texts and puts their ids in the places of the pieces.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -62,45 +76,79 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The merges alone, for words spelled in the vocabulary's characters. The byte 255 ends each
+        # word: no UTF-8 text has it, so the vocabulary never merges it with another.
+        self.merges = Tokenizer(self.tokenizer.model)
+        symbols = byte_symbols()
+        self.symbols = dict(enumerate(symbols)) | {ord("\n"): symbols[255]}
+        self.mark = self.tokenizer.token_to_id(symbols[255])
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
-        self.code = id_type(len(vocabulary)).char
-        # A byte-level token has one character for each byte.
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.code = id_type(self.tokenizer.get_vocab_size()).char
         self.memo: dict[str, bytes] = {}
         self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned integers of the vocabulary's ``id_type``."""
-        whole = [any(s in t for s in self.special) for t in texts]
-        pieces = [[t] if w else split_pieces(t) for t, w in zip(texts, whole)]
+        whole = [i for i, t in enumerate(texts) if "\0" in t or any(s in t for s in self.special)]
+        cut = list(map(cut_pieces, texts))
+        for i in whole:
+            cut[i] = ""
+        pieces = pc.split_pattern(pc.replace_substring_regex(pa.array(cut, pa.large_string()), _WORD_END, "\\1\0\\2"), "\0")
+        found = pieces.flatten().dictionary_encode()
+        ids = pa.array(self._piece_ids(found.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(found.indices)
+        _, ends, data = ids.buffers()
+        text_ends = np.frombuffer(ends, np.int64)[pieces.offsets].tolist()
+        coded = [data[a:b].to_pybytes() for a, b in zip(text_ends, text_ends[1:])]
+        for i in whole:
+            [coded[i]] = self._encode_each([texts[i]])
+        return coded
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each of these different pieces."""
         if self.held > MEMO_BYTES:
-            self.memo.clear()
-            self.held = 0
-        new = list(set().union(*pieces).difference(self.memo))
-        inner = [p for p in new if p[:1] == " " and not p[-1].isspace() and not p[1].isspace()]
-        self._encode_each(list(set(new).difference(inner)))
-        for at in range(0, len(inner), JOINED_PIECES):
-            self._encode_joined(inner[at : at + JOINED_PIECES])
-        self.held += PIECE_BYTES * len(new) + 2 * sum(map(len, new))
-        return [b"".join(map(self.memo.__getitem__, p)) for p in pieces]
-
-    def _encode_each(self, pieces: list[str]) -> None:
-        for piece in pieces:
-            self.memo[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, f"<{self.code}").tobytes()
-
-    def _encode_joined(self, pieces: list[str]) -> None:
-        """Encode pieces that begin with a space between two characters that are no white space."""
-        [got] = self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)
-        ids = np.array(got.ids, f"<{self.code}")
-        token_ends = np.cumsum(self.sizes[ids])
-        piece_ends = np.cumsum([len(p.encode()) for p in pieces])
-        last = np.searchsorted(token_ends, piece_ends)
-        if last[-1] != len(ids) - 1 or (token_ends[last] != piece_ends).any():
-            return self._encode_each(pieces)
-        data, cuts = ids.tobytes(), [0, *((last + 1) * ids.itemsize).tolist()]
-        self.memo.update(zip(pieces, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+            self.memo = {p: self.memo[p] for p in pieces if p in self.memo}
+            self.held = held_bytes(self.memo)
+        new = [p for p in pieces if p not in self.memo]
+        words = [p for p in new if p.isalpha() or (p[:1] == " " and p[1:].isalpha())]
+        other = list(set(new).difference(words))
+        got = dict(zip(other, self._encode_each(other)))
+        for at in range(0, len(words), NEW_WORDS):
+            part = words[at : at + NEW_WORDS]
+            got.update(zip(part, self._encode_words(part)))
+        self.memo.update(got)
+        self.held += held_bytes(got)
+        return list(map(self.memo.__getitem__, pieces))
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        coded: list[bytes] = []
+        for at in range(0, len(texts), 1_000):
+            got = self.tokenizer.encode_batch_fast(texts[at : at + 1_000], add_special_tokens=False)
+            coded += [np.array(g.ids, f"<{self.code}").tobytes() for g in got]
+        return coded
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters alone, with or without a space before them, many as one text."""
+        lines = ["\n".join([*words[at : at + 100], ""]).encode() for at in range(0, len(words), 100)]
+        coded = self.merges.encode_batch_fast([x.decode("latin-1").translate(self.symbols) for x in lines], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(c.ids for c in coded), f"<{self.code}")
+        ends = np.flatnonzero(ids == self.mark)
+        data, width = ids.tobytes(), ids.itemsize
+        starts = np.r_[0, ends[:-1] + 1] * width
+        return [data[a:b] for a, b in zip(starts.tolist(), (ends * width).tolist())]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return PieceEncoder(tokenizer_json)
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` with some ``SLICE_BYTES`` of text (its second column) each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1)).tolist()
+    for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, stop - start)
 
 
 def write_token_files(
@@ -125,12 +173,11 @@ def write_token_files(
         streams = []
         for batch in batches:
             if encoder is None:
-                encoder = PieceEncoder(spec.value)
+                encoder = worker_encoder(spec.value)
                 width = np.dtype(encoder.code).itemsize
                 end = np.array([end_id], encoder.code).tobytes()
                 streams = [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("ids", "ends", "docs")]
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in text_slices(batch):
                 coded = [c + end for c in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
                 keys = np.array([NULL_ID if k is None else k for k in part.column(0).to_pylist()], "<i8")
                 ends = ids_in + np.cumsum([len(c) // width for c in coded])

@@ -22,7 +22,7 @@ from paddock.llm.byte_pairs import code_texts
 from paddock.llm.chat import conversation_digests, format_conversations
 from paddock.llm.exact_copies import copy_groups, drop_copies
 from paddock.llm.queries import tokenizer_path
-from paddock.llm.token_files import token_file_index
+from paddock.llm.token_files import token_file_index, worker_encoder
 
 ODD = [
     None, "", " ", "a", "aaaaaaaa", "b" * 5000, "<|endoftext|>x <|startoftext|> y", "ΑΣ ΟΔΟΣ. İstanbul", "don't I'LL we'Re",
@@ -98,6 +98,19 @@ def test_pieces_are_encoded_like_whole_texts_without_further_threads():
     assert done.returncode == 0, done.stderr
 
 
+def test_a_worker_encodes_a_word_once_whatever_punctuation_follows(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    worker_encoder(spec).encode(["The herd, the barn; the gate."])
+    known = set(worker_encoder(spec).memo)
+    text = "The herd the barn, the gate! the herd; the\nbarn."
+    [ids] = worker_encoder(spec).encode([text])
+    encoder = worker_encoder(spec)
+    assert set(encoder.memo) - known == {"!", "\n", "barn"}
+    assert np.frombuffer(ids, f"<{encoder.code}").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_exact_copies(docs, empty):
     groups = defaultdict(list)
     for r in docs.collect():
